@@ -13,3 +13,18 @@ one declarative plan and no table data passes through the Spark driver.
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_with_tasks() -> None:
+    """Pickle this package's functions by value, so pandas UDFs and ``applyInPandas`` bodies
+    reach the Python workers without the package being installed on every executor."""
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+    except ImportError:  # pyspark absent: nothing to ship
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_with_tasks()
