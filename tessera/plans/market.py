@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from tessera.operators import market as M
 from tessera.operators.tools import calls_of, validate_calls
 from tessera.session import work_dir
+from tessera.session import materialize
 from tessera.sources.landed import read_table
 from tessera.sources.tables import read_version, write_version
 
 
 def _calls(spark: SparkSession, tables_dir: str, tool: str) -> DataFrame:
-    return calls_of(validate_calls(read_table(spark, tables_dir, "tool_calls")), tool)
+    return materialize(calls_of(validate_calls(read_table(spark, tables_dir, "tool_calls")), tool))
 
 
 def valid_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:

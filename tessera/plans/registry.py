@@ -9,6 +9,7 @@ from tessera.operators import payloads as P
 from tessera.operators import registry as R
 from tessera.operators.tools import calls_of, validate_calls
 from tessera.session import work_dir
+from tessera.session import materialize
 from tessera.sources.landed import read_table
 from tessera.sources.tables import write_version
 
@@ -18,7 +19,7 @@ def _validated(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _calls(spark: SparkSession, tables_dir: str, tool: str) -> DataFrame:
-    return calls_of(_validated(spark, tables_dir), tool)
+    return materialize(calls_of(_validated(spark, tables_dir), tool))
 
 
 def companies(spark: SparkSession, tables_dir: str) -> DataFrame:

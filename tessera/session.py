@@ -64,3 +64,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
             return checkpoint_root(spark)
         spark.sparkContext.setCheckpointDir(_fallback_checkpoint_factory())
     return checkpoint_root(spark)
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and return a DataFrame reading it back.
+
+    Used where a derived table feeds several branches of one plan, so it is computed once and
+    its lineage is cut; a lost executor then costs a re-read, not a recomputation.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
