@@ -32,5 +32,8 @@ def read_dump(spark: SparkSession, path: str, schema: str = DUMP_PAGE_DDL) -> Da
     pages = records.where(start > 0).select(
         F.concat(F.expr("substr(value, instr(value, '<page>'))"), F.lit("</page>")).alias("xml")
     )
-    parsed = pages.select(F.from_xml("xml", schema, _XML_OPTIONS).alias("page"))
-    return parsed.select("page.*")
+    parsed = pages.select(F.from_xml("xml", schema, _XML_OPTIONS).alias("page")).select("page.*")
+    if "revision" in parsed.columns:
+        # a page element without revision elements lists no revisions
+        parsed = parsed.withColumn("revision", F.coalesce("revision", F.array().cast(parsed.schema["revision"].dataType)))
+    return parsed
