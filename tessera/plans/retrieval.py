@@ -252,3 +252,67 @@ def approximate_vector_search(vectors: DataFrame, k: int = 5, target_recall: flo
 def approximate_chunk_search(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """Approximate top-``k`` neighbours of every valid stored vector from the cell index."""
     return approximate_vector_search(stored_vectors(spark, tables_dir), k)
+
+
+# ---------------------------------------------------------------- streaming index sync
+
+def streaming_index_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The vector index kept current by the restartable corpus stream, run twice as the feed
+    lands (versions up to 6, then the rest)."""
+    from tessera.plans.corpus import land_feed
+    from tessera.streaming.corpus import corpus_tables, maintain_corpus
+
+    work = work_dir(spark, "corpus_stream")
+    ckpt = f"{work}/checkpoint"
+    feed = land_feed(spark, tables_dir, work, max_version=6)
+    maintain_corpus(spark, feed, work, ckpt)
+    land_feed(spark, tables_dir, work, min_version=7)
+    maintain_corpus(spark, feed, work, ckpt)
+    return read_version(spark, corpus_tables(work)["index"])
+
+
+# ---------------------------------------------------------------- search with a trained model
+
+def word_vector_embedder(corpus_tokens: DataFrame, dim: int = 64, seed: int = 42, min_count: int = 2):
+    """Train Spark ML Word2Vec on a token column and return ``embed(df, tokens_col) -> df`` that
+    adds ``embedding`` (mean word vector as ``array<float>``).
+
+    This is one choice of caller model; any function with that shape can be passed instead.
+    """
+    from pyspark.ml.feature import Word2Vec
+    from pyspark.ml.functions import vector_to_array
+
+    model = Word2Vec(vectorSize=dim, minCount=min_count, seed=seed, inputCol="tokens",
+                     outputCol="_w2v", maxIter=1, numPartitions=1).fit(corpus_tokens.select("tokens"))
+
+    def embed_df(df: DataFrame, tokens_col: str = "tokens") -> DataFrame:
+        out = model.setInputCol(tokens_col).transform(df)
+        return out.withColumn("embedding", vector_to_array("_w2v", "float32")).drop("_w2v")
+
+    return embed_df
+
+
+def model_embedding_search(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """Benchmark questions answered with embeddings from a model trained on the documents."""
+    from tessera.functions.text import tokens as tokenize
+
+    docs = read_table(spark, tables_dir, "documents")
+    work = work_dir(spark, "model_search")
+    chunks = explode_chunks(docs, "text", ["doc_id"]).select(
+        F.col("doc_id").alias("parent_id"), F.col("pos").cast("string").alias("chunk_index"),
+        F.col("pos").cast("int").alias("_pos"), "chunk_text")
+    chunks = chunks.withColumn("chunk_id", chunk_id(F.col("parent_id"), F.col("chunk_index"))) \
+        .withColumn("tokens", tokenize(F.col("chunk_text")))
+    write_version(chunks, f"{work}/chunks")
+    chunks = read_version(spark, f"{work}/chunks")
+    embed_df = word_vector_embedder(chunks)
+    write_version(embed_df(chunks).drop("tokens"), f"{work}/index")
+    index = read_version(spark, f"{work}/index")
+    questions = read_table(spark, tables_dir, "benchmark").withColumn("tokens", tokenize(F.col("text")))
+    q = embed_df(questions).select(F.col("item_id").alias("query_id"), F.col("embedding").alias("qvec"))
+    c = index.select(F.col("chunk_id").alias("cand_id"), F.col("embedding").alias("cvec"), "parent_id", "_pos")
+    hits = exact_top_k(q, c, k, metric="cosine", round_digits=6, tie_cols=["parent_id", "_pos"])
+    detail = index.select(F.col("chunk_id").alias("cand_id"), "chunk_index", "chunk_text")
+    return hits.join(detail, "cand_id").select(
+        F.col("query_id").alias("item_id"), "rank", F.col("cand_id").alias("chunk_id"), "parent_id",
+        "chunk_index", "chunk_text", "score")

@@ -42,6 +42,7 @@ CHUNK_DDL = (
     "parent_id BIGINT, title STRING, chunk_text STRING, chunk_index STRING, metadata STRING, "
     "revision_id BIGINT, timestamp STRING, chunk_id STRING"
 )
+INDEX_DDL = CHUNK_DDL + ", embedding ARRAY<FLOAT>"
 INDEX_COLUMNS = ["chunk_id", "parent_id", "title", "chunk_text", "chunk_index", "metadata",
                  "revision_id", "timestamp", "embedding"]
 
