@@ -59,4 +59,6 @@ def test_jsonl_round_trip(spark, scratch):
     assert sorted(map(tuple, back.collect()), key=lambda r: r[0]) == rows
     local = f"{scratch}/staged".removeprefix("file:")
     files = [f for f in os.listdir(local) if f.endswith(".json")]
-    assert len(files) == 3
+    # only the second write's files remain, each holding at most batch_size rows
+    assert len({f.split("-", 2)[2] for f in files}) == 1
+    assert all(sum(1 for _ in open(os.path.join(local, f), encoding="utf-8")) <= 1 for f in files)
