@@ -1,15 +1,145 @@
 """DuckDB SQL stating what some jobs return, over the landed tables registered as views.
 
 Tests compare each job with its statement here. Only jobs whose result SQL can state exactly
-have an entry.
+have an entry; the markup rules are written a second time in RE2 syntax for DuckDB.
 """
 
 from __future__ import annotations
 
+WS = r"[\t-\r\x1c-\x1f\x85\p{Z}]+"
+NUMERIC_ENTITY = r"&#([0-9]{1,7}|[xX][0-9a-fA-F]{1,6});"
+
+
+def duck_strip_markup(col: str) -> str:
+    """The markup rules as one DuckDB expression over ``col``."""
+    e = f"coalesce({col}, '')"
+
+    def rr(expr, pattern, repl):
+        p = pattern.replace("'", "''")
+        r = repl.replace("'", "''")
+        return f"regexp_replace({expr}, '{p}', '{r}', 'g')"
+
+    e = rr(e, r"(?s)<!--.*?-->", "")
+    for _ in range(8):
+        e = rr(e, r"\{\{[^{}]*\}\}", "")
+    e = rr(e, r"\[\[[^\[\]|]*\|([^\[\]]*)\]\]", r"\1")
+    e = rr(e, r"\[\[([^\[\]|]*)\]\]", r"\1")
+    e = rr(e, r"\[[A-Za-z][A-Za-z0-9+.\-]*://[^\s\[\]]*[ \t]+([^\[\]]*)\]", r"\1")
+    e = rr(e, r"\[[A-Za-z][A-Za-z0-9+.\-]*://[^\s\[\]]*\]", "")
+    e = rr(e, r"\{\||\|\}|\|-", "")
+    e = rr(e, r"\|\||!!", "")
+    e = rr(e, r"(?m)^[!|]", "")
+    e = rr(e, r"</?[A-Za-z][^>]*>", "")
+    e = rr(e, r"(?m)^=+|=+$", "")
+    e = rr(e, r"(?m)^[*#:;]+", "")
+    e = rr(e, r"'{2,}", "")
+    for ent, ch in (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&nbsp;", " ")):
+        e = f"replace({e}, '{ent}', '{ch}')"
+    parts = f"regexp_split_to_array({e}, '{NUMERIC_ENTITY}')"
+    ents = f"regexp_extract_all({e}, '{NUMERIC_ENTITY}')"
+    decode = ("list_transform({ents}, lambda x: CASE WHEN lower(x[3]) = 'x' "
+              "THEN chr(CAST(('0x' || substr(x, 4, length(x) - 4)) AS BIGINT)::INTEGER) "
+              "ELSE chr(CAST(substr(x, 3, length(x) - 3) AS INTEGER)) END)").format(ents=ents)
+    joined = (f"array_to_string(list_transform(range(1, len({parts}) + 1), "
+              f"lambda i: {parts}[i] || coalesce({decode}[i], '')), '')")
+    e = f"CASE WHEN strpos({e}, '&#') > 0 THEN {joined} ELSE {e} END"
+    e = f"replace({e}, '&amp;', '&')"
+    return f"trim(regexp_replace({e}, '{WS}', ' ', 'g'), ' ')"
+
+
+def _ingest(snapshot_filter: str, keep_snapshot: bool) -> str:
+    snap = "snapshot, " if keep_snapshot else ""
+    return f"""
+    SELECT {snap}id AS page_id, title, rev.id AS revision_id,
+           strftime(try_strptime(rev.timestamp, '%Y-%m-%dT%H:%M:%SZ'), '%Y-%m-%d %H:%M:%S') AS timestamp,
+           rev.contributor.id AS contributor_id,
+           coalesce(rev.contributor.username, rev.contributor.ip) AS contributor_name,
+           coalesce(rev.text._VALUE, '') AS text,
+           CAST(length(coalesce(rev.text._VALUE, '')) AS INTEGER) AS text_length,
+           rev.comment AS comment
+    FROM (SELECT DISTINCT ON (snapshot, id) snapshot, id, title, revision[1] AS rev
+          FROM dump_pages
+          WHERE {snapshot_filter} ns = 0 AND redirect._title IS NULL AND len(revision) > 0)
+    """
+
+
 DUMP_PAGE_FILTER = """
 SELECT DISTINCT snapshot, id AS page_id, title, CAST(len(revision) AS INTEGER) AS revision_count
 FROM dump_pages
-WHERE ns = 0 AND (redirect IS NULL OR redirect._title IS NULL)
+WHERE ns = 0 AND redirect._title IS NULL
+"""
+
+DUMP_INGEST = _ingest("snapshot = 3 AND", False)
+
+LATEST_REVISION_PER_PAGE = """
+WITH l AS (SELECT DISTINCT ON (snapshot, id) snapshot, id, title, revision FROM dump_pages
+           WHERE ns = 0 AND redirect._title IS NULL AND len(revision) > 0),
+u AS (SELECT snapshot, id, title, unnest(revision) AS rev FROM l),
+b AS (SELECT *, row_number() OVER (PARTITION BY snapshot, id
+                                   ORDER BY rev.timestamp DESC NULLS LAST, rev.id DESC NULLS LAST) AS rn FROM u)
+SELECT snapshot, id AS page_id, title, rev.id AS revision_id,
+       strftime(try_strptime(rev.timestamp, '%Y-%m-%dT%H:%M:%SZ'), '%Y-%m-%d %H:%M:%S') AS timestamp,
+       rev.contributor.id AS contributor_id, coalesce(rev.contributor.username, rev.contributor.ip) AS contributor_name,
+       coalesce(rev.text._VALUE, '') AS text, CAST(length(coalesce(rev.text._VALUE, '')) AS INTEGER) AS text_length,
+       rev.comment AS comment
+FROM b WHERE rn = 1
+"""
+
+ARTICLE_STATS = f"""
+SELECT snapshot, count(*) AS total_articles, count(DISTINCT contributor_name) AS unique_contributors,
+       avg(text_length) AS avg_text_length, max(text_length) AS max_text_length,
+       min(timestamp) AS earliest_edit, max(timestamp) AS latest_edit
+FROM ({_ingest("", True)}) GROUP BY snapshot
+"""
+
+
+def _merge(target: str, source: str) -> str:
+    return f"""
+    SELECT CASE WHEN t.page_id IS NULL OR (t.revision_id IS NOT NULL AND s.revision_id IS NOT NULL
+                                             AND t.revision_id <> s.revision_id) THEN s.page_id ELSE t.page_id END AS page_id,
+           CASE WHEN t.page_id IS NULL OR (t.revision_id IS NOT NULL AND s.revision_id IS NOT NULL
+                                             AND t.revision_id <> s.revision_id) THEN 's' ELSE 't' END AS side,
+           t.page_id AS t_id, s.page_id AS s_id
+    FROM {target} t FULL OUTER JOIN {source} s ON t.page_id = s.page_id
+    WHERE s.page_id IS NOT NULL
+    """
+
+
+_SNAPSHOT_CTES = ", ".join(f"s{i} AS ({_ingest(f'snapshot = {i} AND', False)})" for i in (1, 2, 3))
+
+ARTICLES_LATEST_REFRESH = f"""
+WITH {_SNAPSHOT_CTES},
+t1 AS (SELECT * FROM s1),
+m2 AS ({_merge('t1', 's2')}),
+t2 AS (SELECT s2.* FROM m2 JOIN s2 ON m2.side = 's' AND s2.page_id = m2.page_id
+       UNION ALL SELECT t1.* FROM m2 JOIN t1 ON m2.side = 't' AND t1.page_id = m2.page_id),
+m3 AS ({_merge('t2', 's3')})
+SELECT s3.* FROM m3 JOIN s3 ON m3.side = 's' AND s3.page_id = m3.page_id
+UNION ALL SELECT t2.* FROM m3 JOIN t2 ON m3.side = 't' AND t2.page_id = m3.page_id
+"""
+
+
+def _outcome(n: int, target: str, source: str) -> str:
+    return f"""
+    SELECT {n} AS snapshot,
+           count(*) FILTER (WHERE t.page_id IS NULL) AS inserted,
+           count(*) FILTER (WHERE s.page_id IS NULL) AS deleted,
+           count(*) FILTER (WHERE t.page_id IS NOT NULL AND s.page_id IS NOT NULL AND t.revision_id IS NOT NULL
+                            AND s.revision_id IS NOT NULL AND t.revision_id <> s.revision_id) AS updated,
+           count(*) FILTER (WHERE t.page_id IS NOT NULL AND s.page_id IS NOT NULL AND NOT (t.revision_id IS NOT NULL
+                            AND s.revision_id IS NOT NULL AND t.revision_id <> s.revision_id)) AS kept
+    FROM {target} t FULL OUTER JOIN {source} s ON t.page_id = s.page_id
+    """
+
+
+MERGE_OUTCOME_COUNTS = f"""
+WITH {_SNAPSHOT_CTES},
+empty AS (SELECT * FROM s1 WHERE false),
+t1 AS (SELECT * FROM s1),
+m2 AS ({_merge('t1', 's2')}),
+t2 AS (SELECT s2.* FROM m2 JOIN s2 ON m2.side = 's' AND s2.page_id = m2.page_id
+       UNION ALL SELECT t1.* FROM m2 JOIN t1 ON m2.side = 't' AND t1.page_id = m2.page_id)
+{_outcome(1, 'empty', 's1')} UNION ALL {_outcome(2, 't1', 's2')} UNION ALL {_outcome(3, 't2', 's3')}
 """
 
 CHANGE_SUMMARY = """
@@ -18,7 +148,137 @@ FROM (SELECT DISTINCT * FROM page_changes)
 GROUP BY _change_type
 """
 
+CHANGE_SAMPLES = """
+WITH d AS (SELECT DISTINCT * FROM page_changes),
+r AS (SELECT *, row_number() OVER (PARTITION BY _change_type ORDER BY _commit_version, page_id) AS rn,
+             count(*) OVER (PARTITION BY _change_type) AS type_total FROM d)
+SELECT _change_type, _commit_version, _commit_timestamp, page_id, title, type_total FROM r WHERE rn <= 5
+"""
+
+CHANGES_SINCE_VERSION = "SELECT DISTINCT * FROM page_changes WHERE _commit_version >= 0"
+
+_APPLIED = """
+SELECT page_id, title, revision_id, timestamp, contributor_id, contributor_name, text, text_length, comment
+FROM (SELECT *, row_number() OVER (PARTITION BY page_id ORDER BY _commit_version DESC) AS rn
+      FROM (SELECT DISTINCT * FROM page_changes WHERE _change_type <> 'update_preimage'))
+WHERE rn = 1 AND _change_type <> 'delete'
+"""
+
+APPLY_CHANGE_FEED = _APPLIED
+
+_CLEANED = f"""
+SELECT page_id, title, revision_id, timestamp, contributor_id, contributor_name,
+       {duck_strip_markup('text')} AS text_cleaned, text_length AS text_length_original,
+       CAST(length({duck_strip_markup('text')}) AS INTEGER) AS text_length_cleaned, comment
+FROM ({_APPLIED})
+"""
+
+CLEANED_ARTICLES_STREAM = _CLEANED
+
+MARKUP_STRIP = f"""
+SELECT page_id, _commit_version, {duck_strip_markup('text')} AS text_cleaned
+FROM (SELECT DISTINCT * FROM page_changes WHERE _change_type IN ('insert', 'update_postimage'))
+"""
+
+CLEANED_CHANGE_ROWS = f"""
+SELECT page_id, title, revision_id, timestamp, contributor_id, contributor_name,
+       CASE WHEN _change_type IN ('insert', 'update_postimage') THEN {duck_strip_markup('text')} END AS text_cleaned,
+       text_length AS text_length_original,
+       CAST(CASE WHEN _change_type IN ('insert', 'update_postimage') THEN length({duck_strip_markup('text')}) END AS INTEGER)
+           AS text_length_cleaned,
+       comment, _change_type, _commit_version, _commit_timestamp
+FROM (SELECT DISTINCT * FROM page_changes)
+"""
+
+CHUNKABLE_ARTICLES = f"""
+SELECT page_id, title, text_cleaned, revision_id, timestamp FROM ({_CLEANED})
+WHERE text_cleaned IS NOT NULL AND text_cleaned <> ''
+"""
+
+CLEANING_STATS = f"""
+SELECT count(*) AS total_articles, count(DISTINCT contributor_name) AS unique_contributors,
+       avg(text_length_original) AS avg_original_length, avg(text_length_cleaned) AS avg_cleaned_length,
+       avg(text_length_original - text_length_cleaned) AS avg_markup_removed,
+       min(timestamp) AS earliest_edit, max(timestamp) AS latest_edit
+FROM ({_CLEANED})
+"""
+
+_COMPARISON = f"""
+SELECT o.page_id, o.title, o.text_length AS length_original, c.text_length_cleaned AS length_cleaned,
+       CAST(o.text_length - c.text_length_cleaned AS INTEGER) AS markup_removed,
+       substr(o.text, 1, 500) AS original_preview, substr(c.text_cleaned, 1, 500) AS cleaned_preview
+FROM ({_APPLIED}) o JOIN ({_CLEANED}) c ON o.page_id = c.page_id
+"""
+
+CLEANING_COMPARISON = _COMPARISON
+
+TOP_MARKUP_REMOVED = f"""
+SELECT CAST(row_number() OVER (ORDER BY markup_removed DESC, page_id) AS INTEGER) AS rank, *
+FROM ({_COMPARISON}) WHERE markup_removed IS NOT NULL
+ORDER BY markup_removed DESC, page_id LIMIT 10
+"""
+
+TICK_REPLAY_CLEANUP = """
+SELECT DISTINCT ON (tick_id) tick_id, symbol, ts, price, volume, received_at
+FROM market_ticks WHERE price > 0
+"""
+
+DAILY_BARS_ALL_SYMBOLS = """
+WITH t AS (SELECT DISTINCT ON (tick_id) * FROM market_ticks WHERE price > 0)
+SELECT symbol, date_trunc('day', ts) AS bar_start,
+       first(price ORDER BY ts, tick_id) AS open, max(price) AS high, min(price) AS low,
+       last(price ORDER BY ts, tick_id) AS close, CAST(coalesce(sum(volume), 0) AS BIGINT) AS volume,
+       count(*) AS ticks
+FROM t GROUP BY symbol, date_trunc('day', ts)
+"""
+
+SYMBOL_OVERVIEW = """
+WITH t AS (SELECT DISTINCT ON (tick_id) * FROM market_ticks WHERE price > 0),
+last_trade AS (SELECT symbol, max(ts) AS last_trade_ts, last(price ORDER BY ts, tick_id) AS last_trade_price
+               FROM t GROUP BY symbol),
+q AS (SELECT q.symbol, q.shortName AS company_name, q.currentPrice AS current_price, l.last_trade_ts, l.last_trade_price
+      FROM stock_quotes q LEFT JOIN last_trade l ON q.symbol = l.symbol),
+d AS (SELECT q.symbol, sum(d.dividend) AS trailing_dividends
+      FROM q JOIN (SELECT DISTINCT symbol, ex_date, dividend FROM dividend_payments) d ON d.symbol = q.symbol
+      WHERE d.ex_date > CAST(q.last_trade_ts AS DATE) - INTERVAL 1 YEAR AND d.ex_date <= CAST(q.last_trade_ts AS DATE)
+      GROUP BY q.symbol),
+r AS (SELECT symbol, count(*) AS rating_actions FROM (SELECT DISTINCT * FROM analyst_ratings) GROUP BY symbol)
+SELECT q.*, coalesce(d.trailing_dividends, 0.0) AS trailing_dividends, coalesce(r.rating_actions, 0) AS rating_actions
+FROM q LEFT JOIN d ON q.symbol = d.symbol LEFT JOIN r ON q.symbol = r.symbol
+"""
+
+VECTOR_TOP_K = """
+WITH v AS (SELECT vec_id, embedding FROM embeddings
+           WHERE embedding IS NOT NULL AND len(embedding) = (
+               SELECT len(embedding) FROM embeddings WHERE embedding IS NOT NULL
+               GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1)
+             AND len(list_filter(embedding, lambda x: x IS NULL)) = 0),
+p AS (SELECT a.vec_id AS query_id, b.vec_id, list_dot_product(CAST(a.embedding AS DOUBLE[]), CAST(b.embedding AS DOUBLE[])) AS score
+      FROM v a, v b),
+r AS (SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank FROM p)
+SELECT query_id, CAST(rank AS INTEGER) AS rank, vec_id, score FROM r WHERE rank <= 5
+"""
+
 ALL = {
     "dump_page_filter": DUMP_PAGE_FILTER,
+    "dump_ingest": DUMP_INGEST,
+    "latest_revision_per_page": LATEST_REVISION_PER_PAGE,
+    "article_stats": ARTICLE_STATS,
+    "articles_latest_refresh": ARTICLES_LATEST_REFRESH,
+    "merge_outcome_counts": MERGE_OUTCOME_COUNTS,
     "change_summary": CHANGE_SUMMARY,
+    "change_samples": CHANGE_SAMPLES,
+    "changes_since_version": CHANGES_SINCE_VERSION,
+    "apply_change_feed": APPLY_CHANGE_FEED,
+    "cleaned_articles_stream": CLEANED_ARTICLES_STREAM,
+    "markup_strip": MARKUP_STRIP,
+    "cleaned_change_rows": CLEANED_CHANGE_ROWS,
+    "chunkable_articles": CHUNKABLE_ARTICLES,
+    "cleaning_stats": CLEANING_STATS,
+    "cleaning_comparison": CLEANING_COMPARISON,
+    "top_markup_removed": TOP_MARKUP_REMOVED,
+    "tick_replay_cleanup": TICK_REPLAY_CLEANUP,
+    "daily_bars_all_symbols": DAILY_BARS_ALL_SYMBOLS,
+    "symbol_overview": SYMBOL_OVERVIEW,
+    "vector_top_k": VECTOR_TOP_K,
 }
