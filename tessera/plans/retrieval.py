@@ -11,7 +11,7 @@ from tessera.functions.hashing import DEFAULT_DIM, hashed_embedding
 from tessera.operators.changes import apply_cleaned_changes, non_empty_articles
 from tessera.operators.chunks import chunk_articles, chunk_id, explode_chunks, preview_chunks
 from tessera.operators.merge import changes_between, distinct_changes
-from tessera.operators.vectors import (build_index, cell_probe_top_k, exact_top_k, index_status,
+from tessera.operators.vectors import (build_index, calibrate_nprobe, cell_probe_top_k, exact_top_k, index_status,
                                        kmeans_cells, sync_index, valid_vectors)
 from tessera.plans.corpus import cleaned_articles, distinct_page_changes
 from tessera.schemas import CHUNK_COLUMNS, CHUNK_DDL, CLEANED_DDL
@@ -219,8 +219,9 @@ def approximate_vector_search(vectors: DataFrame, k: int = 5, target_recall: flo
                               seed: int = 42, calibration_queries: int = 256) -> DataFrame:
     """Cell-probing top-``k`` with ``nprobe`` calibrated on a random sample of queries.
 
-    The index has about sqrt(N) cells. ``nprobe`` starts at 1 and doubles until the sample's
-    mean recall against exact search reaches ``target_recall``; then every query runs with it.
+    The index has about sqrt(N) cells. ``nprobe`` is the smallest number of probed cells whose
+    mean recall at ``k`` on a random sample of queries reaches ``target_recall``
+    (:func:`calibrate_nprobe`); then every query runs with it.
     """
     spark = vectors.sparkSession
     work = work_dir(spark, "ivf")
@@ -228,23 +229,14 @@ def approximate_vector_search(vectors: DataFrame, k: int = 5, target_recall: flo
     v = read_version(spark, f"{work}/vectors")
     n = v.count()
     n_cells = max(1, int(round(math.sqrt(n))))
-    cells, centroids = kmeans_cells(v, n_cells, seed)
+    cells, centroids = kmeans_cells(v, n_cells, seed, max_iter=20, verify=False)
     write_version(cells, f"{work}/cells")
     write_version(centroids, f"{work}/centroids")
     cells, centroids = read_version(spark, f"{work}/cells"), read_version(spark, f"{work}/centroids")
     q_all = v.select(F.col("vec_id").alias("query_id"), F.col("embedding").alias("qvec"))
     c_all = v.select(F.col("vec_id").alias("cand_id"), F.col("embedding").alias("cvec"))
     sample = q_all.sample(fraction=min(1.0, calibration_queries / max(n, 1)), seed=seed)
-    truth = exact_top_k(sample, c_all, k).select("query_id", "cand_id")
-    n_truth = truth.count()
-    nprobe = 1
-    while nprobe < n_cells and n_truth > 0:
-        got = cell_probe_top_k(sample, c_all, cells, centroids, k, nprobe).select("query_id", "cand_id")
-        recall = got.join(truth, ["query_id", "cand_id"], "left_semi").count() / n_truth
-        if recall >= target_recall:
-            break
-        nprobe *= 2
-    nprobe = min(nprobe, n_cells)
+    nprobe = calibrate_nprobe(sample, c_all, cells, centroids, k, target_recall)
     hits = cell_probe_top_k(q_all, c_all, cells, centroids, k, nprobe)
     return hits.select("query_id", "rank", F.col("cand_id").alias("vec_id"), "score")
 
