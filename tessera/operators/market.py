@@ -39,9 +39,14 @@ def valid_price() -> Column:
 
 
 def clean_ticks(ticks: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(valid, quarantined): each tick_id once; valid rows have a price above 0."""
-    once = ticks.dropDuplicates(["tick_id"])
-    return once.where(valid_price()), once.where(~F.coalesce(valid_price(), F.lit(False)))
+    """(valid, quarantined): each tick_id once; valid rows have a price above 0.
+
+    Replayed rows are exact copies, so the price test runs before the de-duplication and is
+    pushed into the scan.
+    """
+    good = ticks.where(valid_price()).dropDuplicates(["tick_id"])
+    bad = ticks.where(~F.coalesce(valid_price(), F.lit(False))).dropDuplicates(["tick_id"])
+    return good, bad
 
 
 def _order_key() -> Column:

@@ -62,3 +62,18 @@ def test_job_matches_reference_sql(spark, tables, name):
     want = _rows(con.execute(reference_sql.ALL[name]).fetchall())
     got = _rows(JOBS[name](spark, folder).collect())
     assert got == want
+
+
+def test_stream_equals_batch(spark, data_dir):
+    """The restartable cleaned-article stream ends equal to the batch build, and the corpus
+    stream's index equals a full rebuild."""
+    folder = os.path.join(data_dir, "sf0.01")
+    streamed = _rows(corpus.cleaned_articles_stream(spark, folder).collect())
+    batch = _rows(corpus.cleaned_articles(spark, folder).collect())
+    assert streamed == batch
+    synced = _rows(retrieval.streaming_index_sync(spark, folder).collect())
+    rebuilt = _rows(retrieval.chunk_index_build(spark, folder).collect())
+    assert synced == rebuilt
+    assert _rows(retrieval.chunk_index_sync(spark, folder).collect()) == rebuilt
+    refreshed = _rows(retrieval.incremental_chunk_refresh(spark, folder).collect())
+    assert refreshed == _rows(retrieval.article_chunking(spark, folder).collect())
