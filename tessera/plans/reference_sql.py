@@ -282,3 +282,74 @@ ALL = {
     "symbol_overview": SYMBOL_OVERVIEW,
     "vector_top_k": VECTOR_TOP_K,
 }
+
+
+def _symbol_calls(tool: str) -> str:
+    return rf"""
+    c AS (SELECT DISTINCT ON (call_id) call_id, arguments FROM tool_calls WHERE tool = '{tool}'),
+    v AS (SELECT call_id,
+                 CASE WHEN json_valid(arguments) AND json_type(arguments) = 'OBJECT'
+                           AND json_type(arguments, '$.symbol') = 'VARCHAR'
+                           AND regexp_replace(json_extract_string(arguments, '$.symbol'), '^\s+|\s+$', '', 'g') <> ''
+                      THEN json_extract_string(arguments, '$.symbol') END AS arg
+          FROM c),
+    r AS (SELECT call_id, arg, upper(regexp_replace(arg, '^\s+|\s+$', '', 'g')) AS symbol FROM v)
+    """
+
+
+DIVIDEND_HISTORY = f"""
+WITH {_symbol_calls('get_dividends')},
+d AS (SELECT DISTINCT symbol, ex_date, dividend FROM dividend_payments)
+SELECT r.call_id, r.symbol, d.ex_date, d.dividend, CAST(NULL AS VARCHAR) AS error
+FROM r JOIN d ON d.symbol = r.symbol WHERE r.arg IS NOT NULL
+UNION ALL
+SELECT call_id, symbol, NULL, NULL, 'No dividend data found for symbol: ' || arg FROM r
+WHERE arg IS NOT NULL AND symbol NOT IN (SELECT symbol FROM d)
+UNION ALL
+SELECT call_id, NULL, NULL, NULL, 'Request failed' FROM r WHERE arg IS NULL
+"""
+
+ANALYST_RECOMMENDATIONS = f"""
+WITH {_symbol_calls('get_recommendations')},
+d AS (SELECT DISTINCT symbol, rated_on, firm, rating, prior_rating, action FROM analyst_ratings)
+SELECT r.call_id, r.symbol, d.rated_on, d.firm, d.rating, d.prior_rating, d.action, CAST(NULL AS VARCHAR) AS error
+FROM r JOIN d ON d.symbol = r.symbol WHERE r.arg IS NOT NULL
+UNION ALL
+SELECT call_id, symbol, NULL, NULL, NULL, NULL, NULL, 'No recommendations found for symbol: ' || arg FROM r
+WHERE arg IS NOT NULL AND symbol NOT IN (SELECT symbol FROM d)
+UNION ALL
+SELECT call_id, NULL, NULL, NULL, NULL, NULL, NULL, 'Request failed' FROM r WHERE arg IS NULL
+"""
+
+STOCK_INFO = f"""
+WITH {_symbol_calls('get_stock_info')},
+q AS (SELECT * FROM stock_quotes WHERE regularMarketPrice IS NOT NULL)
+SELECT r.call_id, CASE WHEN r.arg IS NOT NULL THEN r.symbol END AS symbol,
+       q.shortName AS company_name, q.sector, q.industry, q.marketCap AS market_cap,
+       q.currentPrice AS current_price, q.trailingPE AS pe_ratio, q.dividendYield AS dividend_yield,
+       q.fiftyTwoWeekHigh AS high_52w, q.fiftyTwoWeekLow AS low_52w,
+       CASE WHEN r.arg IS NULL THEN 'Request failed'
+            WHEN q.symbol IS NULL THEN 'No data found for symbol: ' || r.arg END AS error
+FROM r LEFT JOIN q ON q.symbol = r.symbol AND r.arg IS NOT NULL
+"""
+
+COMPANY_PROFILE = r"""
+WITH c AS (SELECT DISTINCT ON (call_id) call_id, arguments FROM tool_calls WHERE tool = 'get_company_profile'),
+v AS (SELECT call_id,
+             CASE WHEN json_valid(arguments) AND json_type(arguments) = 'OBJECT'
+                       AND json_type(arguments, '$.company_number') = 'VARCHAR'
+                       AND regexp_replace(json_extract_string(arguments, '$.company_number'), '^\s+|\s+$', '', 'g') <> ''
+                  THEN upper(regexp_replace(json_extract_string(arguments, '$.company_number'), '^\s+|\s+$', '', 'g')) END AS n
+      FROM c),
+r AS (SELECT call_id, n, CASE WHEN regexp_full_match(n, '[0-9]+') AND length(n) < 8 THEN lpad(n, 8, '0') ELSE n END AS num FROM v)
+SELECT r.call_id, r.num AS company_number, g.title, g.company_status, g.company_type, g.date_of_creation,
+       g.date_of_cessation, g.address_snippet, g.registered_office, g.sic_codes,
+       CASE WHEN r.n IS NULL THEN 'Request failed' WHEN g.company_number IS NULL THEN 'HTTP 404' END AS error
+FROM r LEFT JOIN registry_companies g ON g.company_number = r.num AND r.n IS NOT NULL
+"""
+
+ALL.update({
+    "dividend_history": DIVIDEND_HISTORY,
+    "analyst_recommendations": ANALYST_RECOMMENDATIONS,
+    "stock_info": STOCK_INFO,
+})
