@@ -81,3 +81,51 @@ def test_company_search(spark, data_dir):
         assert {r.total_results for r in rows} == {len(matches)}
         checked += 1
     assert checked > 10
+
+
+def test_web_search_bm25(spark, data_dir):
+    import math
+
+    from tessera.operators import web as W
+    from tessera.sources.landed import read_table
+
+    folder = os.path.join(data_dir, "sf0.01")
+    docs = W.page_documents(W.live_pages(read_table(spark, folder, "web_documents"))).collect()
+    calls = pd.read_parquet(f"{folder}/tool_calls.parquet").drop_duplicates("call_id")
+    got = {}
+    for r in registry_web(spark, folder):
+        got.setdefault(r.call_id, []).append(r)
+    checked = 0
+    for cid, tool, args in zip(calls.call_id, calls.tool, calls.arguments):
+        if tool != "web_search" or cid not in got or got[cid][0].error is not None:
+            continue
+        a = json.loads(args)
+        topic = a.get("topic", "general")
+        corpus = [d for d in docs if topic == "general" or d.topic == topic]
+        n_docs = len(corpus)
+        avg = sum(len(d.tokens) for d in corpus) / n_docs
+        q = set(_tokens(a["query"]))
+        scores = []
+        for d in corpus:
+            s = 0.0
+            for t in q:
+                f = d.tokens.count(t)
+                if f == 0:
+                    continue
+                n = sum(1 for e in corpus if t in e.tokens)
+                s += math.log(1 + (n_docs - n + 0.5) / (n + 0.5)) * f * 2.2 / (f + 1.2 * (0.25 + 0.75 * len(d.tokens) / avg))
+            if s > 0:
+                scores.append((-s, d.url))
+        k = int(a.get("max_results", 5)) if a.get("max_results") is not None else 5
+        want = [(u, -s) for s, u in sorted(scores)[:k]]
+        have = [(r.url, r.score) for r in sorted(got[cid], key=lambda r: r.rank or 0) if r.rank is not None]
+        assert [u for u, _ in have] == [u for u, _ in want], cid
+        assert np.allclose([s for _, s in have], [s for _, s in want])
+        checked += 1
+    assert checked > 5
+
+
+def registry_web(spark, folder):
+    from tessera.plans import web
+
+    return web.web_search(spark, folder).collect()
