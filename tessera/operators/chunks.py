@@ -10,6 +10,7 @@ from tessera.functions.split import (DEFAULT_CHUNK_OVERLAP, DEFAULT_CHUNK_SIZE,
 from tessera.functions.text import code_point_prefix
 from tessera.schemas import CHUNK_COLUMNS
 
+# Fixed metadata values every chunk carries: the source name and the splitting rule's name.
 SPLITTER_NAME = "RecursiveCharacterTextSplitter"
 
 
