@@ -36,16 +36,17 @@ def token_buckets(text: Column, dim: int = DEFAULT_DIM) -> Column:
 def _counts_to_unit(dim: int):
     @F.pandas_udf("array<float>")
     def _unit(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        zeros = np.zeros(dim, dtype=np.float32)
         for buckets in batches:
-            out = []
-            for b in buckets:
-                if b is None or len(b) == 0:
-                    out.append(zeros)
-                    continue
-                counts = np.bincount(np.asarray(b, dtype=np.int64), minlength=dim).astype(np.float64)
-                out.append((counts / np.sqrt(np.dot(counts, counts))).astype(np.float32))
-            yield pd.Series(out)
+            n = len(buckets)
+            lens = np.fromiter((0 if b is None else len(b) for b in buckets), dtype=np.int64, count=n)
+            parts = [np.asarray(b, dtype=np.int64) for b in buckets if b is not None and len(b)]
+            flat = np.concatenate(parts) if parts else np.empty(0, dtype=np.int64)
+            # one bincount for the whole batch: row r's bucket b lands in cell r * dim + b
+            rows = np.repeat(np.arange(n, dtype=np.int64), lens)
+            counts = np.bincount(rows * dim + flat, minlength=n * dim).reshape(n, dim).astype(np.float64)
+            norms = np.sqrt((counts * counts).sum(axis=1))
+            norms[norms == 0] = 1.0
+            yield pd.Series(list((counts / norms[:, None]).astype(np.float32)))
 
     return _unit
 
