@@ -22,6 +22,38 @@ INSERT, DELETE = "insert", "delete"
 PRE, POST = "update_preimage", "update_postimage"
 
 
+def merge_join(target: DataFrame, source: DataFrame, key: str = "page_id",
+               version: str = "revision_id") -> DataFrame:
+    """The merge's full outer join: target image ``t``, source image ``s`` and ``_outcome``
+    (inserted, deleted, updated or kept) per key. Write it once and derive both the next state
+    (:func:`state_of`) and the change rows (:func:`changes_of`) from it, so the join shuffles
+    once per refresh."""
+    return _joined(target, source, key, version)
+
+
+def state_of(joined: DataFrame) -> DataFrame:
+    """The merged state from a :func:`merge_join` result."""
+    row = F.when(F.col("_outcome").isin("inserted", "updated"), F.col("s")).otherwise(F.col("t"))
+    return joined.where(F.col("_outcome") != "deleted").select(row.alias("r")).select("r.*")
+
+
+def changes_of(joined: DataFrame, commit_version: int | Column = 1,
+               commit_ts: Column | None = None) -> DataFrame:
+    """The change rows from a :func:`merge_join` result, tagged with the commit."""
+    tag = lambda img, kind: F.struct(F.col(img).alias("img"), F.lit(kind).alias("kind"))
+    images = (F.when(F.col("_outcome") == "inserted", F.array(tag("s", INSERT)))
+               .when(F.col("_outcome") == "deleted", F.array(tag("t", DELETE)))
+               .when(F.col("_outcome") == "updated", F.array(tag("t", PRE), tag("s", POST))))
+    commit_ts = commit_ts if commit_ts is not None else F.current_timestamp()
+    cv = commit_version if isinstance(commit_version, Column) else F.lit(commit_version)
+    return (joined.where(F.col("_outcome") != "kept")
+            .select(F.explode(images).alias("c"))
+            .select("c.img.*",
+                    F.col("c.kind").alias("_change_type"),
+                    cv.cast("bigint").alias("_commit_version"),
+                    commit_ts.cast("timestamp").alias("_commit_timestamp")))
+
+
 def _joined(target: DataFrame, source: DataFrame, key: str, version: str) -> DataFrame:
     cols = [c for c in source.columns]
     t = target.select(F.struct(*[F.col(c) for c in cols]).alias("t"),
@@ -42,29 +74,14 @@ def _joined(target: DataFrame, source: DataFrame, key: str, version: str) -> Dat
 def merge_snapshot(target: DataFrame, source: DataFrame, key: str = "page_id",
                    version: str = "revision_id") -> DataFrame:
     """The next state of ``target`` after merging ``source`` (see the module table)."""
-    j = _joined(target, source, key, version)
-    row = F.when(F.col("_outcome").isin("inserted", "updated"), F.col("s")).otherwise(F.col("t"))
-    return (j.where(F.col("_outcome") != "deleted")
-             .select(row.alias("r")).select("r.*"))
+    return state_of(_joined(target, source, key, version))
 
 
 def snapshot_changes(target: DataFrame, source: DataFrame, key: str = "page_id",
                      version: str = "revision_id", commit_version: int | Column = 1,
                      commit_ts: Column | None = None) -> DataFrame:
     """Change rows of the merge: insert, delete, and update pre/post images, tagged with the commit."""
-    j = _joined(target, source, key, version)
-    tag = lambda img, kind: F.struct(F.col(img).alias("img"), F.lit(kind).alias("kind"))
-    images = (F.when(F.col("_outcome") == "inserted", F.array(tag("s", INSERT)))
-               .when(F.col("_outcome") == "deleted", F.array(tag("t", DELETE)))
-               .when(F.col("_outcome") == "updated", F.array(tag("t", PRE), tag("s", POST))))
-    commit_ts = commit_ts if commit_ts is not None else F.current_timestamp()
-    cv = commit_version if isinstance(commit_version, Column) else F.lit(commit_version)
-    return (j.where(F.col("_outcome") != "kept")
-             .select(F.explode(images).alias("c"))
-             .select("c.img.*",
-                     F.col("c.kind").alias("_change_type"),
-                     cv.cast("bigint").alias("_commit_version"),
-                     commit_ts.cast("timestamp").alias("_commit_timestamp")))
+    return changes_of(_joined(target, source, key, version), commit_version, commit_ts)
 
 
 def merge_outcomes(target: DataFrame, source: DataFrame, key: str = "page_id",

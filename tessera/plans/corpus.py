@@ -17,8 +17,8 @@ from tessera.operators.articles import (article_stats, articles_from_dump, page_
 from tessera.operators.changes import (apply_cleaned_changes, change_summary, clean_changes,
                                        cleaning_stats, compare_cleaned, non_empty_articles,
                                        sample_changes, top_markup_removed)
-from tessera.operators.merge import (INSERT, POST, apply_changes, distinct_changes,
-                                     merge_snapshot, snapshot_changes)
+from tessera.operators.merge import (INSERT, POST, apply_changes, changes_of, distinct_changes,
+                                     merge_join, state_of)
 from tessera.schemas import (ARTICLE_COLUMNS, ARTICLE_DDL, CHANGE_COLUMNS, CHANGE_DDL,
                              CLEANED_DDL, DUMP_PAGE_DDL)
 from tessera.session import work_dir
@@ -96,8 +96,9 @@ def refresh_articles_latest(spark: SparkSession, pages: DataFrame, work: str,
                             snapshots=DUMP_SNAPSHOTS) -> tuple[str, str]:
     """Merge each snapshot in order into ``articles_latest``; return (table path, feed path).
 
-    Per snapshot: the source is staged once, its change rows are appended to the feed as commit
-    version ``s`` and the merged state is written as the table's next complete version.
+    Per snapshot: the source is staged once, the merge join is written once, and from it the
+    change rows are appended to the feed as commit version ``s`` and the merged state is written
+    as the table's next complete version.
     """
     table, feed = f"{work}/articles_latest", f"{work}/articles_feed"
     ensure_table(spark, table, ARTICLE_DDL)
@@ -107,9 +108,12 @@ def refresh_articles_latest(spark: SparkSession, pages: DataFrame, work: str,
         write_version(snapshot_articles(pages, s), staged_path, 1)
         source = read_version(spark, staged_path, 1)
         target = read_version(spark, table)
+        joined_path = f"{work}/staging/merge_{s}"
+        write_version(merge_join(target, source, "page_id", "revision_id"), joined_path, 1)
+        joined = read_version(spark, joined_path, 1)
         commit_ts = F.lit(datetime.now(timezone.utc)).cast("timestamp")
-        append_changes(snapshot_changes(target, source, "page_id", "revision_id", s, commit_ts), feed)
-        write_version(merge_snapshot(target, source).select(*ARTICLE_COLUMNS), table)
+        append_changes(changes_of(joined, s, commit_ts), feed)
+        write_version(state_of(joined).select(*ARTICLE_COLUMNS), table)
     return table, feed
 
 
