@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import tokens
+from tessera.operators.ranking import positions_within_groups
 from tessera.operators.tools import int_arg, str_arg, strip_ws
 
 REQUEST_FAILED = "Request failed"
@@ -61,8 +62,8 @@ def company_search(calls: DataFrame, companies: DataFrame, items_per_page: int =
               .groupBy("call_id", "company_number").agg(F.count(F.lit(1)).alias("shared")))
     scored = (shared.join(titles, "company_number").join(req.select("call_id", "q_tokens"), "call_id")
               .withColumn("exact", F.col("t_tokens") == F.col("q_tokens")))
-    w = Window.partitionBy("call_id").orderBy(F.col("exact").desc(), F.col("shared").desc(), "company_number")
-    ranked = scored.withColumn("position", F.row_number().over(w))
+    ranked = positions_within_groups(scored, "call_id",
+                                     [F.col("exact").desc(), F.col("shared").desc(), F.col("company_number")])
     totals = shared.groupBy("call_id").agg(F.count(F.lit(1)).cast("int").alias("total_results"))
     paged = (ranked.join(req.select("call_id", "items_per_page", "start_index"), "call_id")
              .where((F.col("position") > F.col("start_index"))
@@ -83,16 +84,17 @@ def _paged_listing(calls: DataFrame, companies: DataFrame, rows: DataFrame, id_c
                    date_col: str, fields: list[str], items_default: int) -> DataFrame:
     """A page of a company's rows per call, newest ``date_col`` first (NULL last), then id.
 
-    Rows are ranked once per company; each call then takes its position range in the join
-    condition, so a hot company's list is sorted once, not once per call.
+    Rows are ranked once per company (split across tasks, see
+    :func:`~tessera.operators.ranking.positions_within_groups`); each call then takes its
+    position range in the join condition, so a hot company's list is sorted once, not per call.
     """
     req = _number_requests(calls, items_default)
     known = req.join(companies.select("company_number"), "company_number", "left_semi")
     unknown = req.join(companies.select("company_number"), "company_number", "left_anti").select(
         "call_id", F.lit(NOT_FOUND).alias("error"))
     distinct_rows = rows.dropDuplicates([id_col])
-    w = Window.partitionBy("company_number").orderBy(F.col(date_col).desc_nulls_last(), F.col(id_col))
-    ranked = distinct_rows.select("company_number", id_col, *fields, F.row_number().over(w).alias("position"))
+    ranked = positions_within_groups(distinct_rows.select("company_number", id_col, *fields), "company_number",
+                                     [F.col(date_col).desc_nulls_last(), F.col(id_col)])
     totals = distinct_rows.groupBy("company_number").agg(F.count(F.lit(1)).cast("int").alias("total_results"))
     r, k = known.alias("r"), ranked.alias("k")
     page = r.join(k, (F.col("r.company_number") == F.col("k.company_number"))

@@ -88,3 +88,22 @@ def test_stock_info_payload_types(spark):
     rows = {r.call_id: r for r in parse_stock_info(bodies).collect()}
     assert (rows[1].company_name, rows[1].market_cap, rows[1].current_price, rows[1].pe_ratio, rows[1].sector) == ("A", 12, 1.5, None, None)
     assert rows[2].company_name is None and rows[3].market_cap is None
+
+
+def test_positions_within_a_hot_group_match_a_window(spark):
+    from pyspark.sql import Window
+
+    from tessera.operators.ranking import positions_within_groups
+
+    rows = [("hot" if i % 3 else f"c{i % 7}", i, i % 11) for i in range(3000)]
+    df = spark.createDataFrame(rows, "g string, id bigint, d int").repartition(16)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        got = positions_within_groups(df, "g", [F.col("d").desc(), F.col("id")])
+        want = df.withColumn("position", F.row_number().over(
+            Window.partitionBy("g").orderBy(F.col("d").desc(), F.col("id"))))
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+        sorted_rows = df.orderBy("g", F.col("d").desc(), "id").withColumn("p", F.spark_partition_id())
+        assert sorted_rows.where("g = 'hot'").select("p").distinct().count() > 1
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
