@@ -353,3 +353,35 @@ ALL.update({
     "analyst_recommendations": ANALYST_RECOMMENDATIONS,
     "stock_info": STOCK_INFO,
 })
+
+
+FINANCIAL_STATEMENT = r"""
+WITH c AS (SELECT DISTINCT ON (call_id) call_id, arguments FROM tool_calls WHERE tool = 'get_financials'),
+o AS (SELECT call_id, arguments, coalesce(json_valid(arguments) AND json_type(arguments) = 'OBJECT', false) AS obj FROM c),
+v AS (SELECT call_id,
+             CASE WHEN obj AND json_type(arguments, '$.symbol') = 'VARCHAR'
+                       AND regexp_replace(json_extract_string(arguments, '$.symbol'), '^\s+|\s+$', '', 'g') <> ''
+                  THEN json_extract_string(arguments, '$.symbol') END AS arg,
+             CASE WHEN obj AND json_type(arguments, '$.statement_type') = 'VARCHAR'
+                  THEN json_extract_string(arguments, '$.statement_type') END AS st
+      FROM o),
+r AS (SELECT call_id, arg, st, upper(regexp_replace(arg, '^\s+|\s+$', '', 'g')) AS symbol,
+             st IS NOT NULL AND st NOT IN ('income', 'balance', 'cashflow') AS bad_type,
+             arg IS NOT NULL AND st IN ('income', 'balance', 'cashflow') AS ok
+      FROM v),
+l AS (SELECT DISTINCT ON (symbol, statement_type, period_end, line_item) symbol, statement_type, period_end, line_item,
+             CASE WHEN isnan(value) THEN NULL ELSE value END AS value
+      FROM financial_statements)
+SELECT r.call_id, r.symbol, r.st AS statement_type, l.period_end, l.line_item, l.value, CAST(NULL AS VARCHAR) AS error
+FROM r JOIN l ON l.symbol = r.symbol AND l.statement_type = r.st WHERE r.ok
+UNION ALL
+SELECT call_id, NULL, NULL, NULL, NULL, NULL, 'No financial data found for symbol: ' || arg FROM r
+WHERE ok AND NOT EXISTS (SELECT 1 FROM l WHERE l.symbol = r.symbol AND l.statement_type = r.st)
+UNION ALL
+SELECT call_id, NULL, NULL, NULL, NULL, NULL,
+       'Invalid statement_type: ' || st || '. Use ''income'', ''balance'', or ''cashflow''' FROM r WHERE bad_type
+UNION ALL
+SELECT call_id, NULL, NULL, NULL, NULL, NULL, 'Request failed' FROM r WHERE NOT bad_type AND NOT ok
+"""
+
+ALL["financial_statement"] = FINANCIAL_STATEMENT
