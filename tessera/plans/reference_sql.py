@@ -385,3 +385,55 @@ SELECT call_id, NULL, NULL, NULL, NULL, NULL, 'Request failed' FROM r WHERE NOT
 """
 
 ALL["financial_statement"] = FINANCIAL_STATEMENT
+
+
+def _paged(tool: str, table: str, id_col: str, date_col: str, fields: list[str], default: int) -> str:
+    def int_member(name):
+        t = f"json_type(arguments, '$.{name}')"
+        return (f"CASE WHEN {t} IN ('BIGINT', 'UBIGINT') THEN CAST(json_extract(arguments, '$.{name}') AS BIGINT) "
+                f"WHEN {t} = 'VARCHAR' AND regexp_full_match(json_extract_string(arguments, '$.{name}'), '[0-9]+') "
+                f"THEN CAST(json_extract_string(arguments, '$.{name}') AS BIGINT) END")
+
+    def present(name):
+        return f"coalesce(json_type(arguments, '$.{name}') NOT IN ('NULL'), false)"
+
+    cols = ", ".join(f"x.{f}" for f in fields)
+    nulls = ", ".join("NULL" for _ in fields)
+    return rf"""
+    WITH c AS (SELECT DISTINCT ON (call_id) call_id, arguments FROM tool_calls WHERE tool = '{tool}'),
+    o AS (SELECT call_id, arguments, coalesce(json_valid(arguments) AND json_type(arguments) = 'OBJECT', false) AS obj FROM c),
+    v AS (SELECT call_id,
+                 CASE WHEN obj AND json_type(arguments, '$.company_number') = 'VARCHAR'
+                           AND regexp_replace(json_extract_string(arguments, '$.company_number'), '^\s+|\s+$', '', 'g') <> ''
+                      THEN upper(regexp_replace(json_extract_string(arguments, '$.company_number'), '^\s+|\s+$', '', 'g')) END AS n,
+                 obj AND (NOT {present('items_per_page')} OR coalesce({int_member('items_per_page')} >= 1, false))
+                     AND (NOT {present('start_index')} OR coalesce({int_member('start_index')} >= 0, false)) AS args_ok,
+                 coalesce({int_member('items_per_page')}, {default}) AS ipp,
+                 coalesce({int_member('start_index')}, 0) AS start
+          FROM o),
+    r AS (SELECT call_id, CASE WHEN regexp_full_match(n, '[0-9]+') AND length(n) < 8 THEN lpad(n, 8, '0') ELSE n END AS num,
+                 ipp, start, n IS NOT NULL AND args_ok AS ok FROM v),
+    d AS (SELECT DISTINCT ON ({id_col}) * FROM {table}),
+    x AS (SELECT *, CAST(row_number() OVER (PARTITION BY company_number ORDER BY {date_col} DESC NULLS LAST, {id_col}) AS INTEGER) AS position,
+                 CAST(count(*) OVER (PARTITION BY company_number) AS INTEGER) AS total_results FROM d),
+    k AS (SELECT r.* FROM r WHERE ok AND num IN (SELECT company_number FROM registry_companies)),
+    t AS (SELECT k.call_id, coalesce(max(x.total_results), 0) AS total_results FROM k LEFT JOIN x ON x.company_number = k.num GROUP BY k.call_id),
+    p AS (SELECT k.call_id, x.position, x.{id_col}, {cols} FROM k JOIN x ON x.company_number = k.num
+          WHERE x.position > k.start AND x.position <= k.start + k.ipp)
+    SELECT t.call_id, p.position, p.{id_col}, {", ".join("p." + f for f in fields)}, t.total_results, CAST(NULL AS VARCHAR) AS error
+    FROM t LEFT JOIN p ON p.call_id = t.call_id
+    UNION ALL
+    SELECT call_id, NULL, NULL, {nulls}, NULL, 'HTTP 404' FROM r
+    WHERE ok AND num NOT IN (SELECT company_number FROM registry_companies)
+    UNION ALL
+    SELECT call_id, NULL, NULL, {nulls}, NULL, 'Request failed' FROM r WHERE NOT ok
+    """
+
+
+COMPANY_OFFICERS_PAGE = _paged("get_company_officers", "company_officers", "officer_id", "appointed_on",
+                               ["name", "officer_role", "appointed_on", "resigned_on"], 35)
+FILING_HISTORY_PAGE = _paged("get_filing_history", "company_filings", "filing_id", "filing_date",
+                             ["filing_date", "filing_type", "category", "description"], 25)
+
+ALL["company_officers_page"] = COMPANY_OFFICERS_PAGE
+ALL["filing_history_page"] = FILING_HISTORY_PAGE

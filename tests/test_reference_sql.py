@@ -9,7 +9,7 @@ import os
 import duckdb
 import pytest
 
-from tessera.plans import corpus, market, reference_sql, retrieval
+from tessera.plans import corpus, market, reference_sql, registry, retrieval
 
 JOBS = {
     "dump_page_filter": corpus.dump_page_filter,
@@ -31,6 +31,8 @@ JOBS = {
     "analyst_recommendations": market.analyst_recommendations,
     "stock_info": market.stock_info,
     "financial_statement": market.financial_statement,
+    "company_officers_page": registry.company_officers_page,
+    "filing_history_page": registry.filing_history_page,
 }
 
 
