@@ -107,3 +107,32 @@ def test_positions_within_a_hot_group_match_a_window(spark):
         assert sorted_rows.where("g = 'hot'").select("p").distinct().count() > 1
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_every_search_call_answered_once(spark):
+    from tessera.operators import web as W
+
+    pages = spark.createDataFrame([
+        (1, "https://a.example/x", "news", "2024-01-01 00:00:00", 200,
+         "<html><head><title>Alpha</title></head><body><article><p>alpha beta</p></article></body></html>"),
+        (2, "https://b.example/y", "finance", "2024-01-01 00:00:00", 200,
+         "<html><body><p>beta gamma</p><script>var x='</p>alpha';</script></body></html>"),
+    ], "page_id bigint, url string, topic string, fetched_at string, status int, html string") \
+        .withColumn("fetched_at", F.to_timestamp("fetched_at"))
+    # invented log rows for the test
+    calls = spark.createDataFrame([
+        (1, "web_search", '{"query": "alpha"}'),
+        (2, "web_search", '{"query": "alpha", "search_depth": "advanced"}'),
+        (3, "web_search", '{"query": "alpha", "search_depth": "advanced", "max_results": 50}'),
+        (4, "web_search", '{"query": "zzz"}'),
+    ], CALLS)
+    v = validate_calls(calls)
+    docs = W.page_documents(W.live_pages(pages))
+    rows = W.web_search(v, docs).unionByName(W.web_search_advanced(v, docs)).collect()
+    by_call = {}
+    for r in rows:
+        by_call.setdefault(r.call_id, []).append(r)
+    assert set(by_call) == {1, 2, 3, 4}
+    assert [r.url for r in by_call[1]] == ["https://a.example/x"]
+    assert by_call[3][0].error == "Request failed"
+    assert by_call[4][0].url is None and by_call[4][0].error is None
