@@ -284,8 +284,30 @@ def word_vector_embedder(corpus_tokens: DataFrame, dim: int = 64, seed: int = 42
     return embed_df
 
 
-def model_embedding_search(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
-    """Benchmark questions answered with embeddings from a model trained on the documents."""
+def tfidf_embedder(corpus_tokens: DataFrame, dim: int = 1024, min_doc_freq: int = 1):
+    """Fit Spark ML ``HashingTF`` + ``IDF`` on a token column and return ``embed(df, tokens_col)``
+    adding ``embedding`` (IDF-weighted term counts as ``array<float>``). Rare terms weigh more,
+    so passages match the chunks they come from rather than chunks that share common words."""
+    from pyspark.ml.feature import IDF, HashingTF
+    from pyspark.ml.functions import vector_to_array
+
+    tf = HashingTF(inputCol="tokens", outputCol="_tf", numFeatures=dim)
+    idf = IDF(inputCol="_tf", outputCol="_tfidf", minDocFreq=min_doc_freq).fit(tf.transform(corpus_tokens.select("tokens")))
+
+    def embed_df(df: DataFrame, tokens_col: str = "tokens") -> DataFrame:
+        out = idf.transform(tf.setInputCol(tokens_col).transform(df))
+        return out.withColumn("embedding", vector_to_array("_tfidf", "float32")).drop("_tf", "_tfidf")
+
+    return embed_df
+
+
+def model_embedding_search(spark: SparkSession, tables_dir: str, k: int = 5, embedder_factory=None) -> DataFrame:
+    """Benchmark questions answered with embeddings from a model fitted on the document chunks.
+
+    ``embedder_factory(chunks_with_tokens) -> embed(df, tokens_col)`` supplies the model; the
+    default fits TF-IDF weights (:func:`tfidf_embedder`), :func:`word_vector_embedder` is
+    another choice.
+    """
     from tessera.functions.text import tokens as tokenize
 
     docs = read_table(spark, tables_dir, "documents")
@@ -297,7 +319,7 @@ def model_embedding_search(spark: SparkSession, tables_dir: str, k: int = 5) ->
         .withColumn("tokens", tokenize(F.col("chunk_text")))
     write_version(chunks, f"{work}/chunks")
     chunks = read_version(spark, f"{work}/chunks")
-    embed_df = word_vector_embedder(chunks)
+    embed_df = (embedder_factory or tfidf_embedder)(chunks)
     write_version(embed_df(chunks).drop("tokens"), f"{work}/index")
     index = read_version(spark, f"{work}/index")
     questions = read_table(spark, tables_dir, "benchmark").withColumn("tokens", tokenize(F.col("text")))

@@ -129,3 +129,23 @@ def registry_web(spark, folder):
     from tessera.plans import web
 
     return web.web_search(spark, folder).collect()
+
+
+def test_search_finds_the_source_document(spark, data_dir):
+    """Held-out accuracy: every benchmark passage occurs in some document; count how often the
+    top five chunks include one of those documents."""
+    folder = os.path.join(data_dir, "sf0.01")
+    docs = pd.read_parquet(f"{folder}/documents.parquet")
+    bench = pd.read_parquet(f"{folder}/benchmark.parquet")
+    truth = {i: set(docs.doc_id[docs.text.str.contains(t, regex=False, na=False)]) for i, t in zip(bench.item_id, bench.text)}
+
+    def rate(rows):
+        hits = {}
+        for r in rows:
+            hits.setdefault(r.item_id, set()).add(r.parent_id)
+        return sum(1 for i in truth if truth[i] & hits.get(i, set())) / len(truth)
+
+    hashed = rate(retrieval.corpus_similarity_search(spark, folder).collect())
+    model = rate(retrieval.model_embedding_search(spark, folder).collect())
+    assert hashed >= 0.3
+    assert model >= hashed
