@@ -60,7 +60,7 @@ def set_checkpoint_fallback(factory) -> None:
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder, set from the registered fallback only when unset."""
     if not spark.sparkContext.getCheckpointDir() and not spark.conf.get("spark.checkpoint.dir", None):
-        if _fallback_checkpoint_factory is None:
+        if _fallback_checkpoint_factory is None or not spark.sparkContext.master.startswith("local["):
             return checkpoint_root(spark)
         spark.sparkContext.setCheckpointDir(_fallback_checkpoint_factory())
     return checkpoint_root(spark)
