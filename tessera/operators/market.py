@@ -24,6 +24,7 @@ PERIOD_STEPS = {"1d": (0, 1), "5d": (0, 5), "1mo": (1, 0), "3mo": (3, 0), "6mo":
                 "1y": (12, 0), "2y": (24, 0), "5y": (60, 0), "10y": (120, 0)}
 
 MINUTE_MICROS = 60 * 1000 * 1000
+DAY_MICROS = 24 * 60 * MINUTE_MICROS
 REQUEST_FAILED = "Request failed"
 
 
@@ -78,6 +79,17 @@ def merge_bars(bars: DataFrame, keys: list[Column | str]) -> DataFrame:
     )
 
 
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar day of ``ts``, whatever the session's time zone."""
+    micros = F.unix_micros(ts)
+    return F.date_from_unix_date(((micros - F.pmod(micros, F.lit(DAY_MICROS))) / DAY_MICROS).cast("int"))
+
+
+def utc_midnight(day: Column) -> Column:
+    """The instant at which ``day`` begins in UTC."""
+    return F.timestamp_micros(F.unix_date(day).cast("bigint") * DAY_MICROS)
+
+
 def minute_start(ts: Column) -> Column:
     return F.timestamp_micros(F.floor(F.unix_micros(ts) / MINUTE_MICROS) * MINUTE_MICROS)
 
@@ -97,7 +109,7 @@ def bucket_start(ts: Column, interval: Column) -> Column:
         e = F.timestamp_micros(F.floor(micros / w) * w)
         out = F.when(interval == code, e) if out is None else out.when(interval == code, e)
     for code, unit in CALENDAR_INTERVALS.items():
-        out = out.when(interval == code, F.date_trunc(unit, ts))
+        out = out.when(interval == code, utc_midnight(F.trunc(utc_date(ts), unit)))
     return out
 
 
@@ -107,7 +119,7 @@ def finish_bars(bars: DataFrame) -> DataFrame:
 
 def daily_bars(valid_ticks: DataFrame) -> DataFrame:
     """Daily bars for every symbol over the whole history, with tick counts."""
-    day = F.date_trunc("day", F.col("ts")).alias("bar_start")
+    day = utc_midnight(utc_date(F.col("ts"))).alias("bar_start")
     return finish_bars(ohlcv(valid_ticks, ["symbol", day])).select(
         "symbol", "bar_start", "open", "high", "low", "close", "volume", "ticks")
 
@@ -121,9 +133,10 @@ def _failed(calls: DataFrame) -> DataFrame:
 def _period_lower_bound(as_of: Column, period: Column) -> Column:
     """Exclusive lower bound ``as_of - period`` (calendar months and days)."""
     out = None
+    time_of_day = F.pmod(F.unix_micros(as_of), F.lit(DAY_MICROS))
     for code, (months, days) in PERIOD_STEPS.items():
-        e = F.timestamp_add("DAY", F.lit(-days), F.timestamp_add("MONTH", F.lit(-months), as_of)) \
-            if days else F.timestamp_add("MONTH", F.lit(-months), as_of)
+        day = F.date_sub(F.add_months(utc_date(as_of), -months), days)
+        e = F.timestamp_micros(F.unix_date(day).cast("bigint") * DAY_MICROS + time_of_day)
         out = F.when(period == code, e) if out is None else out.when(period == code, e)
     return out
 
@@ -141,7 +154,7 @@ def history_bars(calls: DataFrame, valid_ticks: DataFrame) -> DataFrame:
     minutes = minute_bars(valid_ticks)
     as_of = minutes.groupBy("symbol").agg(F.max("last").getField("ts").alias("as_of"))
     r = req.join(as_of, "symbol", "left").withColumn(
-        "lo", F.when(F.col("period") == "ytd", F.date_trunc("year", F.col("as_of")))
+        "lo", F.when(F.col("period") == "ytd", utc_midnight(F.trunc(utc_date(F.col("as_of")), "year")))
         .when(F.col("period") != "max", _period_lower_bound(F.col("as_of"), F.col("period"))))
     # a bound is exclusive except for ytd; a bound that is not minute-aligned splits one minute
     r = r.withColumn("lo_inclusive", F.col("period") == "ytd").withColumn("lo_minute", minute_start(F.col("lo")))
@@ -255,7 +268,7 @@ def symbol_overview(quotes: DataFrame, valid_ticks: DataFrame, payments: DataFra
                          F.col("currentPrice").alias("current_price")).join(last, "symbol", "left")
     base = base.select("symbol", "company_name", "current_price", F.col("l.ts").alias("last_trade_ts"),
                        F.col("l.price").alias("last_trade_price"))
-    day = F.to_date(F.col("last_trade_ts"))
+    day = utc_date(F.col("last_trade_ts"))
     divs = (payments.select("symbol", "ex_date", "dividend").distinct().alias("d")
             .join(base.select("symbol", day.alias("last_day")).alias("b"), "symbol")
             .where((F.col("ex_date") > F.add_months(F.col("last_day"), -12)) & (F.col("ex_date") <= F.col("last_day")))

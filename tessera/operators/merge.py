@@ -142,3 +142,19 @@ def changes_between(old: DataFrame, new: DataFrame, key: str, compare: list[str]
     return (j.where(images.isNotNull())
              .select(F.explode(images).alias("c"))
              .select("c.img.*", F.col("c.kind").alias("_change_type")))
+
+
+def newest_changes(changes: DataFrame, applied: DataFrame, key: str = "page_id") -> tuple[DataFrame, DataFrame]:
+    """The last change per key that is newer than what was ``applied``, and the record after it.
+
+    ``applied`` holds each key's newest ``_commit_version`` so far, of deleted keys too. With it, the
+    state after all changes is the same however they were dealt into batches.
+    """
+    last = last_change_per_key(changes, key)
+    known = applied.select(F.col(key).alias("_known"), F.col("_commit_version").alias("_applied"))
+    newer = (last.join(known, F.col(key) == F.col("_known"), "left")
+             .where(F.col("_applied").isNull() | (F.col("_commit_version") > F.col("_applied")))
+             .select(*last.columns))
+    record = (applied.select(key, "_commit_version").union(newer.select(key, "_commit_version"))
+              .groupBy(key).agg(F.max("_commit_version").alias("_commit_version")))
+    return newer, record

@@ -2,9 +2,10 @@
 
 ``Window.partitionBy(group).orderBy(...)`` puts a whole group in one task, so a key that holds a
 third of the rows becomes one huge sort. Here the rows are range-partitioned on the full sort key
-(group first), which spreads a hot group over many partitions in order; each row is numbered
-inside its (partition, group) slice, and the slice's offset is the number of the group's rows
-in earlier partitions, summed over a table with one row per slice.
+(group first), which spreads a hot group over many slices in order, and are stored together with the
+number of their slice. Positions are then counted within a slice and moved on by the rows of the
+group's earlier slices. Both counts read the stored slices: a range partitioning that is computed
+twice may cut the rows at different places.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.session import work_dir
+
 
 def positions_within_groups(df: DataFrame, group: str, order: list[Column],
                             out: str = "position") -> DataFrame:
@@ -19,13 +22,16 @@ def positions_within_groups(df: DataFrame, group: str, order: list[Column],
 
     ``order`` must be a total order within a group (end it with a unique column).
     """
-    sorted_rows = df.orderBy(F.col(group), *order).withColumn("_pid", F.spark_partition_id())
-    local_w = Window.partitionBy("_pid", group).orderBy(*order)
-    numbered = sorted_rows.withColumn("_local", F.row_number().over(local_w))
-    slices = sorted_rows.groupBy("_pid", group).agg(F.count(F.lit(1)).alias("_n"))
-    # one row per (partition, group) slice: bounded by the number of partitions a group spans
-    before = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    path = work_dir(df.sparkSession, "slices")
+    (df.repartitionByRange(F.col(group), *order).withColumn("_slice", F.spark_partition_id())
+     .write.parquet(path))
+    rows = df.sparkSession.read.parquet(path)
+    within = Window.partitionBy("_slice", group).orderBy(*order)
+    numbered = rows.withColumn("_local", F.row_number().over(within))
+    # one row per slice and group: bounded by the number of slices a group spans
+    slices = rows.groupBy("_slice", group).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = slices.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
-    return (numbered.join(offsets, ["_pid", group])
+    return (numbered.join(offsets, ["_slice", group])
             .withColumn(out, (F.col("_offset") + F.col("_local")).cast("int"))
-            .drop("_pid", "_local", "_offset"))
+            .drop("_slice", "_local", "_offset"))

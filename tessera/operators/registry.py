@@ -92,7 +92,8 @@ def _paged_listing(calls: DataFrame, companies: DataFrame, rows: DataFrame, id_c
     known = req.join(companies.select("company_number"), "company_number", "left_semi")
     unknown = req.join(companies.select("company_number"), "company_number", "left_anti").select(
         "call_id", F.lit(NOT_FOUND).alias("error"))
-    distinct_rows = rows.dropDuplicates([id_col])
+    asked = known.select("company_number").distinct()
+    distinct_rows = rows.join(asked, "company_number", "left_semi").dropDuplicates([id_col])
     ranked = positions_within_groups(distinct_rows.select("company_number", id_col, *fields), "company_number",
                                      [F.col(date_col).desc_nulls_last(), F.col(id_col)])
     totals = distinct_rows.groupBy("company_number").agg(F.count(F.lit(1)).cast("int").alias("total_results"))
@@ -141,7 +142,7 @@ def company_dossier(calls: DataFrame, companies: DataFrame, officers: DataFrame,
         .join(off, "company_number", "left").join(fil, "company_number", "left")
     found = F.col("_found").isNotNull()
     z = lambda c: F.when(found, F.coalesce(F.col(c), F.lit(0)).cast("bigint"))
-    out = j.select("call_id", "company_number", "title", "company_status",
+    out = j.select("call_id", F.when(found, F.col("company_number")).alias("company_number"), "title", "company_status",
                    z("officers").alias("officers"), z("active_officers").alias("active_officers"),
                    z("filings").alias("filings"), "latest_filing_date",
                    F.when(~found, F.lit(NOT_FOUND)).alias("error"))

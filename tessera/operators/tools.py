@@ -44,7 +44,8 @@ def _extract(name: str) -> list[Column]:
     v = F.col(_ARGS)
     t = F.expr(f"schema_of_variant(variant_get({_ARGS}, '$.{name}'))")
     text = F.try_variant_get(v, f"$.{name}", "string")
-    is_int = (t == "BIGINT") | t.rlike(r"^DECIMAL\(\d+,0\)$") | ((t == "STRING") & text.rlike(r"^[0-9]+$"))
+    # a whole number within 64 bits; 10.0 is a DECIMAL(2,0)
+    is_int = (t == "BIGINT") | ((t == "STRING") & text.rlike(r"^[0-9]+$"))
     return [
         t.alias(f"{name}__t"),
         F.when(t == "STRING", text).alias(f"{name}__s"),

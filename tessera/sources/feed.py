@@ -1,24 +1,32 @@
-"""Change feed storage: append-only Parquet partitioned by ``_commit_version``.
+"""Change feed storage: Parquet partitioned by ``_commit_version``.
 
-Each commit version lands as one partition folder written by a single Spark job, so its rows
-become visible together; readers prune to the versions they ask for.
+Each commit version is written whole beside the feed and then moved into it as one folder, so its
+rows become visible together and a job that stops half-way leaves nothing that readers see. A
+version that the feed already has stays as it is, so a job can be run again after a crash.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.schemas import CHANGE_COLUMNS, CHANGE_DDL
-from tessera.sources.tables import path_exists
+from tessera.sources.tables import filesystem, path_exists
 
 
 def append_changes(changes: DataFrame, feed_path: str) -> None:
-    """Append change rows (one or more whole versions) to the feed."""
-    (changes.select(*CHANGE_COLUMNS)
-        .write.mode("append")
-        .partitionBy("_commit_version")
-        .parquet(feed_path))
+    """Add change rows (one or more whole versions) to the feed."""
+    spark = changes.sparkSession
+    staged = f"{feed_path}/_staged/{uuid.uuid4().hex}"  # readers skip names that begin with _
+    changes.select(*CHANGE_COLUMNS).write.partitionBy("_commit_version").parquet(staged)
+    fs, folder = filesystem(spark, staged)
+    for status in fs.listStatus(folder):
+        version = status.getPath()
+        target = filesystem(spark, f"{feed_path}/{version.getName()}")[1]
+        if status.isDirectory() and not fs.exists(target) and not fs.rename(version, target) and not fs.exists(target):
+            raise OSError(f"could not move {version} into the change feed")
 
 
 def ensure_feed(spark: SparkSession, feed_path: str, schema: str = CHANGE_DDL) -> None:

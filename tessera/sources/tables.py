@@ -14,20 +14,20 @@ from pyspark.sql import types as T
 _VERSION_PREFIX = "v="
 
 
-def _fs(spark: SparkSession, path: str):
+def filesystem(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _fs(spark, path)
+    fs, jpath = filesystem(spark, path)
     return bool(fs.exists(jpath))
 
 
 def table_versions(spark: SparkSession, table_path: str) -> list[int]:
     """Committed versions of a table, oldest first."""
-    fs, jpath = _fs(spark, table_path)
+    fs, jpath = filesystem(spark, table_path)
     if not fs.exists(jpath):
         return []
     versions = []

@@ -15,21 +15,23 @@ from pyspark.sql import functions as F
 
 from tessera.operators.changes import apply_cleaned_changes, non_empty_articles
 from tessera.operators.chunks import chunk_articles
-from tessera.operators.merge import distinct_changes
+from tessera.operators.merge import newest_changes
 from tessera.operators.vectors import sync_index
 from tessera.schemas import CHUNK_COLUMNS, CHUNK_DDL, CLEANED_DDL, INDEX_COLUMNS, INDEX_DDL
 from tessera.sources.tables import ensure_table, read_version, table_versions, write_version
-from tessera.streaming.feed import stream_changes
+from tessera.streaming.feed import APPLIED_DDL, stream_changes
 
 
 def corpus_tables(work: str) -> dict[str, str]:
-    return {"cleaned": f"{work}/articles_cleaned", "chunks": f"{work}/chunks", "index": f"{work}/index"}
+    return {"cleaned": f"{work}/articles_cleaned", "chunks": f"{work}/chunks", "index": f"{work}/index",
+            "applied": f"{work}/applied_changes"}
 
 
 def advance_corpus(spark: SparkSession, changes: DataFrame, tables: dict[str, str], version: int,
                    previous: int, embedder=None) -> None:
     """Apply one batch of article changes to the cleaned, chunk and index tables."""
-    rows = distinct_changes(changes)
+    rows, record = newest_changes(changes, read_version(spark, tables["applied"], previous))
+    write_version(record, tables["applied"], version)
     touched = rows.select(F.col("page_id").alias("parent_id")).distinct()
     write_version(apply_cleaned_changes(read_version(spark, tables["cleaned"], previous), rows),
                   tables["cleaned"], version)
@@ -51,7 +53,7 @@ def maintain_corpus(spark: SparkSession, feed_path: str, work: str, checkpoint:
                     embedder=None) -> int:
     """Run the corpus stream until caught up; return the change rows processed this run."""
     tables = corpus_tables(work)
-    for name, ddl in (("cleaned", CLEANED_DDL), ("chunks", CHUNK_DDL), ("index", INDEX_DDL)):
+    for name, ddl in (("cleaned", CLEANED_DDL), ("chunks", CHUNK_DDL), ("index", INDEX_DDL), ("applied", APPLIED_DDL)):
         ensure_table(spark, tables[name], ddl)
     processed = []
 

@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.changes import apply_cleaned_changes
-from tessera.operators.merge import distinct_changes
+from tessera.operators.merge import distinct_changes, newest_changes
 from tessera.schemas import CHANGE_COLUMNS, CHANGE_DDL, CLEANED_DDL
 from tessera.sources.feed import ensure_feed
-from tessera.sources.tables import ensure_table, read_version, table_versions, write_version
+from tessera.sources.tables import ensure_table, path_exists, read_version, table_versions, write_version
+
+APPLIED_DDL = "page_id bigint, _commit_version bigint"
 
 
 def stream_changes(spark: SparkSession, feed_path: str, starting_version: int = 0) -> DataFrame:
@@ -30,16 +32,19 @@ def deliver_changes(spark: SparkSession, feed_path: str, sink_path: str, checkpo
                     starting_version: int = 0) -> int:
     """Copy newly landed change rows to ``sink_path`` (Parquet), each distinct row once.
 
-    Copies of a row share a commit version, and a version lands in one commit, so dropping
-    repeats inside each micro-batch delivers every row once. Returns rows delivered this run.
+    Repeats are dropped inside each micro-batch and against the rows of the same versions that
+    earlier batches delivered. Returns rows delivered this run.
     """
     delivered = []
 
     def _batch(batch: DataFrame, batch_id: int) -> None:
-        rows = distinct_changes(batch)
         target = f"{sink_path}/batch={batch_id:010d}"
         if table_versions(spark, target):
             return
+        rows = distinct_changes(batch)
+        if path_exists(spark, sink_path):
+            keys = ["page_id", "_commit_version", "_change_type"]
+            rows = rows.join(read_delivered(spark, sink_path).select(*keys), keys, "left_anti").select(*CHANGE_COLUMNS)
         write_version(rows, target, 1)
         delivered.append(spark.read.parquet(f"{target}/v=00000001").count())
 
@@ -61,11 +66,15 @@ def maintain_cleaned(spark: SparkSession, feed_path: str, cleaned_path: str,
                      checkpoint: str) -> int:
     """Bring the cleaned article table up to date with the feed; return rows processed this run.
 
-    Each micro-batch drops repeated rows, ignores preimages, keeps the last change per page,
-    strips markup from the survivors only and applies them: version ``batch_id + 1`` of the
-    cleaned table is built from version ``batch_id``.
+    Each micro-batch ignores preimages, keeps the last change per page if it is newer than the one
+    applied before, strips markup from the survivors only and applies them: version ``batch_id + 1``
+    of the cleaned table is built from version ``batch_id``. A table beside it records the newest
+    version applied to each page, deleted pages included, so the outcome does not depend on how the
+    feed is cut into batches.
     """
+    applied_path = f"{cleaned_path}_applied"
     ensure_table(spark, cleaned_path, CLEANED_DDL)
+    ensure_table(spark, applied_path, APPLIED_DDL)
     processed = []
 
     def _batch(batch: DataFrame, batch_id: int) -> None:
@@ -74,7 +83,9 @@ def maintain_cleaned(spark: SparkSession, feed_path: str, cleaned_path: str,
         rows = distinct_changes(batch).persist()
         try:
             current = read_version(spark, cleaned_path, batch_id)
-            write_version(apply_cleaned_changes(current, rows), cleaned_path, batch_id + 1)
+            newer, record = newest_changes(rows, read_version(spark, applied_path, batch_id))
+            write_version(record, applied_path, batch_id + 1)
+            write_version(apply_cleaned_changes(current, newer), cleaned_path, batch_id + 1)
             processed.append(rows.count())
         finally:
             rows.unpersist()

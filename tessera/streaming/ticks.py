@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators.market import finish_bars, minute_start, ohlcv, valid_price
+from tessera.operators.market import finish_bars, minute_start, ohlcv, utc_date, valid_price
 from tessera.schemas import TICK_DDL
 
 BAR_COLUMNS = ["symbol", "bar_start", "open", "high", "low", "close", "volume"]
@@ -30,7 +30,7 @@ def rebuild_days(spark: SparkSession, store_path: str, bars_path: str, days: lis
     ticks = (spark.read.parquet(store_path).where(F.col("day").isin(days))
              .dropDuplicates(["tick_id"]))
     bars = finish_bars(ohlcv(ticks, ["symbol", minute_start(F.col("ts")).alias("bar_start")]))
-    (bars.select(*BAR_COLUMNS, F.to_date("bar_start").alias("day")).repartition("day")
+    (bars.select(*BAR_COLUMNS, utc_date(F.col("bar_start")).alias("day")).hint("rebalance", "day")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(bars_path))
 
@@ -41,10 +41,10 @@ def maintain_minute_bars(spark: SparkSession, landing_path: str, store_path: str
     seen = []
 
     def _batch(batch: DataFrame, batch_id: int) -> None:
-        valid = batch.where(valid_price()).withColumn("day", F.to_date("ts")).persist()
+        valid = batch.where(valid_price()).withColumn("day", utc_date(F.col("ts"))).persist()
         try:
-            # one file per touched day and batch
-            valid.repartition("day").write.mode("append").partitionBy("day").parquet(store_path)
+            # few files per touched day and batch; a day too large for one task is split
+            valid.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(store_path)
             # the touched days of one micro-batch: a short list bounded by the batch's time span
             days = [r[0] for r in valid.select("day").distinct().collect()]
             rebuild_days(spark, store_path, bars_path, days)

@@ -95,18 +95,14 @@ def test_positions_within_a_hot_group_match_a_window(spark):
 
     from tessera.operators.ranking import positions_within_groups
 
-    rows = [("hot" if i % 3 else f"c{i % 7}", i, i % 11) for i in range(3000)]
-    df = spark.createDataFrame(rows, "g string, id bigint, d int").repartition(16)
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
-        got = positions_within_groups(df, "g", [F.col("d").desc(), F.col("id")])
-        want = df.withColumn("position", F.row_number().over(
-            Window.partitionBy("g").orderBy(F.col("d").desc(), F.col("id"))))
-        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
-        sorted_rows = df.orderBy("g", F.col("d").desc(), "id").withColumn("p", F.spark_partition_id())
-        assert sorted_rows.where("g = 'hot'").select("p").distinct().count() > 1
-    finally:
-        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    df = spark.range(1_000_000, numPartitions=16).select(
+        F.when(F.col("id") % 3 > 0, "hot").otherwise(F.concat(F.lit("c"), F.col("id") % 7)).alias("g"),
+        "id", (F.xxhash64("id") % 11).alias("d"))
+    order = [F.col("d").desc(), F.col("id")]
+    got = positions_within_groups(df, "g", order)
+    want = df.withColumn("position", F.row_number().over(Window.partitionBy("g").orderBy(*order)))
+    assert got.count() == 1_000_000
+    assert got.exceptAll(want).isEmpty()
 
 
 def test_every_search_call_answered_once(spark):

@@ -79,3 +79,15 @@ def test_index_sync_equals_rebuild_and_status(spark):
     synced = sync_index(index, new)
     assert sorted(map(tuple, synced.collect())) == sorted(map(tuple, build_index(new).collect()))
     assert index_status(synced, new).collect()[0]["ready"] is True
+
+
+def test_kmeans_leaves_no_vector_nearer_another_mean(spark):
+    import numpy as np
+
+    x = np.random.default_rng(2).normal(size=(20_000, 8))
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id bigint, embedding array<double>")
+    cells, _ = kmeans_cells(df, k=12, seed=1)
+    found = cells.toPandas().sort_values("vec_id")["cell"].to_numpy()
+    means = np.array([x[found == c].mean(axis=0) for c in range(12)])
+    distance = ((x[:, None, :] - means) ** 2).sum(axis=2)
+    assert (distance[np.arange(len(x)), found] <= distance.min(axis=1) + 1e-9).all()
