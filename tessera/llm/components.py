@@ -7,6 +7,7 @@ into stars around each component's smallest node within a few rounds, whatever t
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +21,25 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def smallest_reachable(ids: np.ndarray, pairs: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """For each of ``ids``, the smallest one that linked index ``pairs`` lead to.
+
+    Links from every id to that one connect a task's rows as all its pairs would, with a row each.
+    """
+    values, place = np.unique(ids, return_inverse=True)
+    smallest = place.copy()
+    first = np.zeros(len(values), dtype=np.int64)
+    first[place] = np.arange(len(ids))
+    while True:
+        before = smallest.copy()
+        for a, b in pairs:
+            np.minimum.at(smallest, a, smallest[b])
+            np.minimum.at(smallest, b, smallest[a])
+        smallest = smallest[first[smallest]]
+        if (smallest == before).all():
+            return values[smallest]
+
+
 def _to_smallest(links: DataFrame, larger: bool) -> DataFrame:
     """For each node, link its larger (or smaller) neighbours and itself to its smallest neighbour."""
     near = links if not larger else links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.components import components, stored
+from tessera.llm.components import components, smallest_reachable, stored
 
 BLOCK = 2_000
 STRIP = 256
@@ -53,7 +53,7 @@ def _forest(tile: pd.DataFrame, threshold: float) -> pd.DataFrame:
     ids, copies = tile["id"].to_numpy(), tile["copies"].to_numpy()
     left, right = (np.flatnonzero(tile[side].to_numpy()) for side in ("left", "right"))
     same = bool((tile["left"] & tile["right"]).all())
-    links, smallest = np.zeros(len(ids), dtype=np.int64), ids.copy()
+    links = np.zeros(len(ids), dtype=np.int64)
     pairs = []
     for a, b in linked_pairs(x[left], x[right], threshold):
         a, b = left[a], right[b]
@@ -61,20 +61,9 @@ def _forest(tile: pd.DataFrame, threshold: float) -> pd.DataFrame:
         np.add.at(links, a, copies[b])
         if not same:
             np.add.at(links, b, copies[a])
-        np.minimum.at(smallest, a, ids[b])
-        np.minimum.at(smallest, b, ids[a])
         pairs.append((a, b))
-    place = {int(v): i for i, v in enumerate(ids)}
-    while True:  # spread the smallest id over the block pair's links
-        before = smallest.copy()
-        for a, b in pairs:
-            np.minimum.at(smallest, a, smallest[b])
-            np.minimum.at(smallest, b, smallest[a])
-        smallest = smallest[[place[int(v)] for v in smallest]]
-        if (smallest == before).all():
-            break
     found = links > 0
-    return pd.DataFrame({"id": ids[found], "links": links[found], "to": smallest[found]})
+    return pd.DataFrame({"id": ids[found], "links": links[found], "to": smallest_reachable(ids, pairs)[found]})
 
 
 def vector_groups(vectors: DataFrame, threshold: float = 0.98) -> DataFrame:
