@@ -8,9 +8,11 @@
    differs in at most ``ERRORS``; every chunk is indexed once for each way to leave that many values
    out, so equal keys find all such pairs. At a similarity of 0.8, a pair has no common key with a
    probability below 3 in a million.
-4. Links are confirmed on the full sets. Members of a key are compared with one member of that key
-   first. Keys that still hold more than one connected group are then compared in blocks, so that
-   no pair of different groups is missed and no group is expanded into all its pairs.
+4. Members of a key are compared with one member of that key first, by signature; keys that still
+   hold members of more than one family are then searched for near pairs across families. So every
+   pair to be found lies within one family.
+5. Within a family, links are confirmed on the full sets, as products of incidence matrices of
+   bounded blocks. A group of copies is never expanded into rows for all its pairs.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.components import components, stored
+from tessera.llm.components import components, smallest_reachable, stored
 from tessera.llm.memo import Memo
 
 CHUNKS, CHUNK, ERRORS = 10, 5, 1
@@ -32,8 +34,9 @@ CHUNKS, CHUNK, ERRORS = 10, 5, 1
 #: 0.8, one pair in ten million differs in so many.
 FARTHEST = 25
 #: Keys with more members are compared in blocks of about so many; smaller ones by a join.
-BLOCK = 2_000
+BLOCK = 1_000
 FEW = 16
+STRIP = 4_096
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -129,32 +132,64 @@ def _close(pairs: DataFrame, classes: DataFrame) -> DataFrame:
     return pairs.join(one, "a").join(other, "b").where(near("sa", "sb")).select("a", "b")
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs of ``pairs`` whose full shingle sets are similar enough."""
+def _links_in(tile: pd.DataFrame, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Index pairs of the tile's left and right rows whose full sets are similar enough."""
+    sets = [np.frombuffer(s, dtype=np.uint64) for s in tile["set"]]
+    sizes = np.array([len(s) for s in sets], dtype=np.int64)
+    left, right = (np.flatnonzero(tile[side].to_numpy()) for side in ("left", "right"))
+    _, column, found = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    common = found[column] > 1  # the others are in no intersection
+    place = np.cumsum(found > 1) - 1
+    column, owner = place[column[common]], owner[common]
+    order = np.argsort(column, kind="stable")
+    column, owner = column[order], owner[order]
+    shared = np.zeros((len(left), len(right)), dtype=np.float32)  # counts stay far below 2^24
+    for at in range(0, int((found > 1).sum()), STRIP):
+        some = slice(*np.searchsorted(column, [at, at + STRIP]))
+        present = np.zeros((len(sets), STRIP), dtype=np.float32)
+        present[owner[some], column[some] - at] = 1
+        shared += present[left] @ present[right].T
+    i, j = np.nonzero(100 * shared >= percent * (sizes[left][:, None] + sizes[right] - shared))
+    yield left[i], right[j]
+
+
+def _confirmed(families: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links between members of each family (``id``, ``family``), confirmed on their full shingle sets.
+
+    Small families share a task's batch; large ones are cut into blocks, and each block meets itself
+    and every other once. Each batch returns links that connect what it found linked.
+    """
 
     def made(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         memo = Memo(xxhash.xxh3_64_digest)
         for batch in batches:
-            yield pd.DataFrame({"id": batch["id"], "set": [shingles(t, width, memo).tobytes() for t in batch["text"]]})
-
-    @F.pandas_udf("boolean")
-    def similar(a: pd.Series, b: pd.Series) -> pd.Series:
-        out = []
-        for x, y in zip(a, b):
-            x, y = np.frombuffer(x, dtype=np.uint64), np.frombuffer(y, dtype=np.uint64)
-            both = np.concatenate([x, y])
-            both.sort()
-            shared = int((both[1:] == both[:-1]).sum())
-            out.append(100 * shared >= percent * (len(x) + len(y) - shared))
-        return pd.Series(out, dtype=bool)
-
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("id"),
-                        F.col("text").cast("string").cast("binary").alias("text")).join(ids, "id")
-    sets = stored(texts.mapInPandas(made, "id bigint, set binary"), "shingle-sets")
-    return (pairs.join(sets.select(F.col("id").alias("a"), F.col("set").alias("x")), "a")
-            .join(sets.select(F.col("id").alias("b"), F.col("set").alias("y")), "b")
-            .where(similar("x", "y")).select("a", "b"))
+            yield batch[["id", "family", "blocks"]].assign(set=[shingles(t, width, memo).tobytes() for t in batch["text"]])
+
+    def compared(batch: pd.DataFrame) -> pd.DataFrame:
+        found = [pd.DataFrame({"a": [], "b": []}, dtype="int64")]
+        for _, tile in batch.groupby("family"):
+            ids = tile["id"].to_numpy()
+            to = smallest_reachable(ids, list(_links_in(tile, percent)))
+            found.append(pd.DataFrame({"a": ids[to != ids], "b": to[to != ids]}))
+        return pd.concat(found)
+
+    sized = families.groupBy("family").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    members = stored(families.join(sized, "family"), "families")
+    batches = members.count() // BLOCK + 1
+    texts = docs.select(F.col("doc_id").cast("bigint").alias("id"), F.col("text").cast("string").cast("binary").alias("text"))
+    sets = texts.join(members, "id").mapInPandas(made, "id bigint, family bigint, blocks int, set binary")
+    met = _meeting(sets).withColumn("batch", F.when(F.col("blocks") > 1, F.col("family")).otherwise(F.pmod(F.xxhash64("family"), F.lit(batches))))
+    return met.withColumn("large", F.col("blocks") > 1).groupBy("large", "batch", "i", "j").applyInPandas(compared, "a bigint, b bigint")
+
+
+def _meeting(rows: DataFrame) -> DataFrame:
+    """Each row once per pair of blocks in which its own block takes part, as its left or right side."""
+    return (rows.withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .withColumn("i", F.least("block", "other")).withColumn("j", F.greatest("block", "other"))
+            .withColumn("left", F.col("block") <= F.col("other")).withColumn("right", F.col("block") >= F.col("other"))
+            .drop("block", "other"))
 
 
 def _across_groups(keys: DataFrame, groups: DataFrame, classes: DataFrame) -> DataFrame:
@@ -173,13 +208,8 @@ def _across_groups(keys: DataFrame, groups: DataFrame, classes: DataFrame) -> Da
 
 def _in_blocks(members: DataFrame, classes: DataFrame) -> DataFrame:
     """Near pairs of different groups within large keys: each block meets itself and every other once."""
-    blocks = F.ceil(F.col("rows") / BLOCK).cast("int")
-    met = (members.withColumn("block", F.pmod(F.xxhash64("id"), blocks).cast("int"))
-           .join(classes.select("id", "signature"), "id")
-           .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-           .select("key", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
-                   (F.col("block") <= F.col("other")).alias("left"), (F.col("block") >= F.col("other")).alias("right"),
-                   "id", "component", "signature"))
+    met = _meeting(members.withColumn("blocks", F.ceil(F.col("rows") / BLOCK).cast("int"))
+                   .join(classes.select("id", "signature"), "id"))
 
     def compared(tile: pd.DataFrame) -> pd.DataFrame:
         s = np.frombuffer(b"".join(tile["signature"]), dtype=np.uint16).reshape(len(tile), -1)
@@ -214,11 +244,14 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
               .where("rows > 1").select("key", "first"))
     keys = stored(keys.join(shared, "key"), "shared-keys")  # most keys have one member and go here
     first = (keys.where("id != first").select(F.greatest("id", "first").alias("a"), F.least("id", "first").alias("b")).distinct())
-    links = stored(_confirmed(stored(_close(first, classes), "pairs"), docs, width, percent), "links")
-    groups = components(links)
-    rest = stored(_across_groups(keys.select("key", "id"), groups, classes).join(first, ["a", "b"], "left_anti"), "pairs")
+    near = stored(_close(first, classes), "near-pairs")
+    families = components(near)
+    rest = stored(_across_groups(keys.select("key", "id"), families, classes), "near-pairs")
     if not rest.isEmpty():
-        groups = components(links.union(_confirmed(rest, docs, width, percent)))
+        families = components(near.union(rest))
+    families = families.select(F.col("node").alias("id"), F.col("component").alias("family"))
+    families = families.union(families.select("family", "family").distinct())
+    groups = components(_confirmed(families, docs, width, percent))
     groups = classes.select("id", "print").join(groups.withColumnRenamed("node", "id"), "id", "left")
     found = groups.select("print", F.coalesce("component", "id").alias("component_id"))
     return (some.select("doc_id", "n_shingles", "print").join(found, "print").drop("print")
