@@ -18,6 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.llm.components import stored as written
 from tessera.llm.tokens import TextEncoder
 
 BLOCK_IDS = 65_536
@@ -118,5 +119,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     rows = Window.partitionBy("part").orderBy("row")
     starts = (index.withColumn("before_row", F.sum("n_ids").over(rows) - F.col("n_ids"))
               .join(parts, "part").select("part", "row", (F.col("before_part") + F.col("before_row")).alias("before")))
+    # written first, so that its true size decides whether the ids have to be shuffled to meet it
+    starts = written(starts, "row-starts")
     return (stored.mapInPandas(decoded, DOCUMENTS).join(starts, ["part", "row"])
             .select("doc_id", (F.col("before") + F.col("start_in_row")).alias("start"), "n_tokens", "ids"))

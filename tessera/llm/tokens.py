@@ -8,7 +8,6 @@ Texts where such a cut would not be safe go to the library whole.
 
 from __future__ import annotations
 
-import json
 import os
 import re
 from array import array
@@ -53,10 +52,9 @@ class TextEncoder:
         self._library = Tokenizer.from_str(tokenizer_json)
         self._library.no_truncation()
         self._library.no_padding()
-        settings = json.loads(tokenizer_json)
-        self._drops_spaces = (settings.get("normalizer") or {}).get("type") == "Sequence"
+        self._drops_spaces = self._library.normalizer is not None
         self._split = WORD_PIECES if self._drops_spaces else BYTE_PIECES
-        self._special = [t["content"] for t in settings.get("added_tokens", [])]
+        self._special = [t.content for t in self._library.get_added_tokens_decoder().values()]
         self._model = self._library.model
         self._bytes = {b: c for b, c in byte_characters().items() if chr(b) != c}
         self._pieces = Memo(self._ids_of_piece)
