@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.operators.tools import (INTERVALS, PERIODS, STATEMENT_TYPES, int_arg, interval_value,
-                                     str_arg, strip_ws)
+from tessera.operators.tools import STATEMENT_TYPES, interval_value, str_arg, strip_ws
+from tessera.session import materialize
 
 FIXED_INTERVAL_MINUTES = {"1m": 1, "2m": 2, "5m": 5, "15m": 15, "30m": 30, "60m": 60, "90m": 90,
                           "1h": 60, "1d": 1440, "5d": 7200}
@@ -145,15 +145,17 @@ def history_bars(calls: DataFrame, valid_ticks: DataFrame) -> DataFrame:
     """OHLCV bars for each validated ``get_stock_history`` call.
 
     ``as_of`` is the symbol's latest valid tick; kept ticks satisfy
-    ``as_of - period < ts <= as_of`` (``ytd`` from 1 January inclusive, ``max`` everything).
+    ``as_of - period < ts <= as_of`` (``ytd`` from 1 January inclusive, ``max`` everything). Calls
+    that ask for the same symbol, period and interval share one set of bars.
     """
     req = calls.where(F.col("valid")).select(
         "call_id", str_arg("symbol").alias("symbol_arg"),
         normalize_symbol(str_arg("symbol")).alias("symbol"),
         str_arg("period").alias("period"), interval_value().alias("interval"))
-    minutes = minute_bars(valid_ticks)
+    same = ["symbol", "period", "interval"]
+    minutes = materialize(minute_bars(valid_ticks))
     as_of = minutes.groupBy("symbol").agg(F.max("last").getField("ts").alias("as_of"))
-    r = req.join(as_of, "symbol", "left").withColumn(
+    r = req.select(*same).distinct().join(as_of, "symbol", "left").withColumn(
         "lo", F.when(F.col("period") == "ytd", utc_midnight(F.trunc(utc_date(F.col("as_of")), "year")))
         .when(F.col("period") != "max", _period_lower_bound(F.col("as_of"), F.col("period"))))
     # a bound is exclusive except for ytd; a bound that is not minute-aligned splits one minute
@@ -165,7 +167,7 @@ def history_bars(calls: DataFrame, valid_ticks: DataFrame) -> DataFrame:
         & (F.col("r.lo").isNull()
            | (F.col("m.minute") > F.col("r.lo_minute"))
            | (F.col("r.lo_inclusive") & (F.col("m.minute") == F.col("r.lo")))))
-    whole = whole.select("r.call_id", "r.interval", F.col("m.minute").alias("minute"),
+    whole = whole.select("r.symbol", "r.period", "r.interval", F.col("m.minute").alias("minute"),
                          "m.open", "m.high", "m.low", "m.close", "m.volume", "m.ticks", "m.first", "m.last")
     t = valid_ticks.alias("t")
     edge_req = rq.where(F.col("lo").isNotNull() & ~(F.col("lo_inclusive") & (F.col("lo") == F.col("lo_minute"))))
@@ -173,15 +175,15 @@ def history_bars(calls: DataFrame, valid_ticks: DataFrame) -> DataFrame:
         t, (F.col("t.symbol") == F.col("r.symbol"))
         & (minute_start(F.col("t.ts")) == F.col("r.lo_minute"))
         & ((F.col("t.ts") > F.col("r.lo")) | (F.col("r.lo_inclusive") & (F.col("t.ts") == F.col("r.lo")))))
-    edge = ohlcv(edge.select("r.call_id", "r.interval", "t.ts", "t.tick_id", "t.price", "t.volume")
-                 .withColumn("minute", minute_start(F.col("ts"))), ["call_id", "interval", "minute"])
+    edge = ohlcv(edge.select("r.symbol", "r.period", "r.interval", "t.ts", "t.tick_id", "t.price", "t.volume")
+                 .withColumn("minute", minute_start(F.col("ts"))), [*same, "minute"])
     parts = whole.unionByName(edge.select(*whole.columns))
     bars = finish_bars(merge_bars(parts.withColumn("bar_start", bucket_start(F.col("minute"), F.col("interval"))),
-                                  ["call_id", "bar_start"]))
-    ok = r.select("call_id", "symbol", "period", "interval").join(bars, "call_id").select(
+                                  [*same, "bar_start"]))
+    ok = req.join(bars, same).select(
         "call_id", "symbol", "period", "interval", "bar_start", "open", "high", "low", "close",
         "volume", F.lit(None).cast("string").alias("error"))
-    none = r.where(F.col("as_of").isNull()).select(
+    none = req.join(as_of, "symbol", "left_anti").select(
         "call_id", "symbol", "period", "interval",
         F.concat(F.lit("No historical data found for symbol: "), F.col("symbol_arg")).alias("error"))
     failed = _failed(calls).withColumn("error", F.lit(REQUEST_FAILED))

@@ -15,7 +15,7 @@ yes        yes        equal, or either NULL         target row unchanged / none
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 INSERT, DELETE = "insert", "delete"
@@ -158,3 +158,20 @@ def newest_changes(changes: DataFrame, applied: DataFrame, key: str = "page_id")
     record = (applied.select(key, "_commit_version").union(newer.select(key, "_commit_version"))
               .groupBy(key).agg(F.max("_commit_version").alias("_commit_version")))
     return newer, record
+
+
+def version_history(changes: DataFrame, columns: list[str], key: str = "page_id") -> DataFrame:
+    """Every state a key had, with the commits between which it held; an open end is null.
+
+    Of several changes of a key in one commit, an update counts before an insert and that before a
+    delete. A delete ends a period and starts none.
+    """
+    weight = F.array_position(F.array(F.lit(DELETE), F.lit(INSERT), F.lit(POST)), F.col("_change_type"))
+    last = (changes.where(F.col("_change_type") != PRE).groupBy(key, "_commit_version")
+            .agg(F.max_by(F.struct(*changes.columns), weight).alias("c")).select("c.*"))
+    by_commit = Window.partitionBy(key).orderBy("_commit_version")
+    return (last.withColumn("valid_to_version", F.lead("_commit_version").over(by_commit))
+            .withColumn("valid_to", F.lead("_commit_timestamp").over(by_commit))
+            .where(F.col("_change_type") != DELETE)
+            .select(*columns, F.col("_commit_version").alias("valid_from_version"),
+                    F.col("_commit_timestamp").alias("valid_from"), "valid_to_version", "valid_to"))

@@ -18,7 +18,7 @@ from tessera.operators.changes import (apply_cleaned_changes, change_summary, cl
                                        cleaning_stats, compare_cleaned, non_empty_articles,
                                        sample_changes, top_markup_removed)
 from tessera.operators.merge import (INSERT, POST, apply_changes, changes_of, distinct_changes,
-                                     merge_join, state_of)
+                                     merge_join, state_of, version_history)
 from tessera.schemas import (ARTICLE_COLUMNS, ARTICLE_DDL, CHANGE_COLUMNS, CHANGE_DDL,
                              CLEANED_DDL, DUMP_PAGE_DDL)
 from tessera.session import work_dir
@@ -239,6 +239,11 @@ def apply_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_version(spark, table)
 
 
+def article_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every article image of the feed with its validity period, to read the table as of any commit."""
+    return version_history(page_changes(spark, tables_dir), ARTICLE_COLUMNS)
+
+
 def cleaned_articles(spark: SparkSession, tables_dir: str, max_version: int | None = None) -> DataFrame:
     """The cleaned article table the feed describes, built in one batch.
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import market as M
+from tessera.operators import returns
 from tessera.operators.tools import calls_of, validate_calls
 from tessera.session import work_dir
 from tessera.session import materialize
@@ -37,7 +38,9 @@ def daily_bars_all_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stock_history_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """OHLCV bars for every logged history request."""
-    return M.history_bars(_calls(spark, tables_dir, "get_stock_history"), valid_ticks(spark, tables_dir))
+    table = f"{work_dir(spark, 'history')}/ticks"
+    write_version(valid_ticks(spark, tables_dir), table)  # cleaned once, read for whole minutes and for edges
+    return M.history_bars(_calls(spark, tables_dir, "get_stock_history"), read_version(spark, table))
 
 
 def stock_info(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -68,3 +71,25 @@ def symbol_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.symbol_overview(read_table(spark, tables_dir, "stock_quotes"), valid_ticks(spark, tables_dir),
                              read_table(spark, tables_dir, "dividend_payments"),
                              read_table(spark, tables_dir, "analyst_ratings"))
+
+
+def _stored_daily_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return materialize(daily_bars_all_symbols(spark, tables_dir))
+
+
+def rating_price_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the price moved around every analyst rating action."""
+    return returns.rating_price_moves(read_table(spark, tables_dir, "analyst_ratings"),
+                                      _stored_daily_bars(spark, tables_dir))
+
+
+def total_return_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dividend-adjusted closes and growth of one unit invested, for every symbol."""
+    return returns.total_returns(_stored_daily_bars(spark, tables_dir),
+                                 read_table(spark, tables_dir, "dividend_payments"))
+
+
+def fundamentals_screen(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Growth, margin, debt and cash yield of every quoted symbol."""
+    return returns.fundamentals(read_table(spark, tables_dir, "stock_quotes"),
+                                read_table(spark, tables_dir, "financial_statements"))

@@ -437,3 +437,64 @@ FILING_HISTORY_PAGE = _paged("get_filing_history", "company_filings", "filing_id
 
 ALL["company_officers_page"] = COMPANY_OFFICERS_PAGE
 ALL["filing_history_page"] = FILING_HISTORY_PAGE
+
+
+_DAILY_CLOSES = f"SELECT symbol, bar_start, CAST(bar_start AS DATE) AS day, close FROM ({DAILY_BARS_ALL_SYMBOLS})"
+
+RATING_PRICE_MOVES = f"""
+WITH b AS ({_DAILY_CLOSES}),
+r AS (SELECT DISTINCT symbol, rated_on, firm, rating, prior_rating, action FROM analyst_ratings),
+p AS (SELECT r.*, (SELECT arg_max(close, day) FROM b WHERE b.symbol = r.symbol AND b.day < r.rated_on) AS price_before,
+             (SELECT arg_max(close, day) FROM b WHERE b.symbol = r.symbol AND b.day >= r.rated_on
+                                                      AND b.day <= r.rated_on + 30) AS price_after FROM r)
+SELECT *, price_after / price_before AS change FROM p
+"""
+
+TOTAL_RETURN_HISTORY = f"""
+WITH b AS ({_DAILY_CLOSES}),
+d AS (SELECT p.*, (SELECT arg_max(close, day) FROM b WHERE b.symbol = p.symbol AND b.day < p.ex_date) AS c,
+             (SELECT max(day) FROM b WHERE b.symbol = p.symbol) AS last_day FROM dividend_payments p),
+f AS (SELECT symbol, ex_date, 1 - max(dividend / c) AS factor FROM d
+      WHERE dividend > 0 AND dividend < c AND ex_date <= last_day GROUP BY symbol, ex_date),
+a AS (SELECT b.symbol, b.bar_start, b.close, b.close * coalesce(
+             (SELECT product(factor) FROM f WHERE f.symbol = b.symbol AND f.ex_date > b.day), 1) AS adjusted_close FROM b)
+SELECT *, adjusted_close / first_value(adjusted_close) OVER (PARTITION BY symbol ORDER BY bar_start) AS growth FROM a
+"""
+
+
+def _line(statement: str, item: str) -> str:
+    return (f"(SELECT max(value) FROM s WHERE s.symbol = l.symbol AND s.period_end = l.period_end "
+            f"AND statement_type = '{statement}' AND line_item = '{item}')")
+
+
+FUNDAMENTALS_SCREEN = f"""
+WITH s AS (SELECT * FROM financial_statements WHERE value IS NOT NULL AND NOT isnan(value)),
+r AS (SELECT DISTINCT symbol, period_end, value FROM s WHERE statement_type = 'income' AND line_item = 'Total Revenue'),
+l AS (SELECT symbol, max(period_end) AS period_end, arg_max(value, period_end) AS revenue FROM r GROUP BY symbol),
+p AS (SELECT l.*, (SELECT arg_max(value, r.period_end) FROM r WHERE r.symbol = l.symbol AND r.period_end < l.period_end) AS earlier,
+             {_line('income', 'Net Income')} AS income, {_line('balance', 'Long Term Debt')} AS debt,
+             {_line('balance', 'Stockholders Equity')} AS equity, {_line('cashflow', 'Free Cash Flow')} AS cash FROM l)
+SELECT q.symbol, q.shortName AS company_name, q.sector, p.period_end, p.revenue,
+       CASE WHEN earlier > 0 THEN (revenue - earlier) / earlier END AS revenue_growth,
+       CASE WHEN revenue > 0 THEN income / revenue END AS net_margin,
+       CASE WHEN equity > 0 THEN debt / equity END AS debt_to_equity,
+       CASE WHEN marketCap > 0 THEN cash / marketCap END AS cash_yield
+FROM (SELECT DISTINCT ON (symbol) * FROM stock_quotes) q LEFT JOIN p ON p.symbol = q.symbol
+"""
+
+ARTICLE_VERSION_HISTORY = """
+WITH c AS (SELECT DISTINCT ON (page_id, _commit_version) * FROM page_changes WHERE _change_type <> 'update_preimage'
+           ORDER BY page_id, _commit_version, _change_type DESC),
+n AS (SELECT *, lead(_commit_version) OVER w AS valid_to_version, lead(_commit_timestamp) OVER w AS valid_to
+      FROM c WINDOW w AS (PARTITION BY page_id ORDER BY _commit_version))
+SELECT page_id, title, revision_id, timestamp, contributor_id, contributor_name, text, text_length, comment,
+       _commit_version AS valid_from_version, _commit_timestamp AS valid_from, valid_to_version, valid_to
+FROM n WHERE _change_type <> 'delete'
+"""
+
+ALL |= {
+    "rating_price_moves": RATING_PRICE_MOVES,
+    "total_return_history": TOTAL_RETURN_HISTORY,
+    "fundamentals_screen": FUNDAMENTALS_SCREEN,
+    "article_version_history": ARTICLE_VERSION_HISTORY,
+}

@@ -85,3 +85,8 @@ def landed_response_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def web_request_bodies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Search and extract request bodies of every valid web call."""
     return P.request_bodies(_validated(spark, tables_dir))
+
+
+def lookup_response_cache(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newest good response of every distinct logged request."""
+    return P.response_cache(read_table(spark, tables_dir, "tool_calls"))

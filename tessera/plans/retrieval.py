@@ -13,9 +13,10 @@ from tessera.operators.chunks import chunk_articles, chunk_id, explode_chunks, p
 from tessera.operators.merge import changes_between, distinct_changes
 from tessera.operators.vectors import (build_index, calibrate_nprobe, cell_probe_top_k, exact_top_k, index_status,
                                        kmeans_cells, sync_index, valid_vectors)
+from tessera.operators.tools import calls_of, str_arg, validate_calls
 from tessera.plans.corpus import cleaned_articles, distinct_page_changes
 from tessera.schemas import CHUNK_COLUMNS, CHUNK_DDL, CLEANED_DDL
-from tessera.session import work_dir
+from tessera.session import materialize, work_dir
 from tessera.sources.landed import read_table
 from tessera.sources.tables import ensure_table, read_version, write_version
 
@@ -171,19 +172,33 @@ def document_chunk_index(spark: SparkSession, tables_dir: str, work: str, embedd
     return read_version(spark, table)
 
 
-def search_chunks(index: DataFrame, questions: DataFrame, k: int = 5, embedder=None,
-                  dim: int = DEFAULT_DIM) -> DataFrame:
+def search_chunks(index: DataFrame, questions: DataFrame, k: int = 5, embedder=None, dim: int = DEFAULT_DIM,
+                  columns=("chunk_id", "parent_id", "chunk_index", "chunk_text")) -> DataFrame:
     """Top-``k`` chunks per question (``item_id, text``) by cosine similarity rounded to 6
-    decimals; ties go to the lower parent id, then the lower chunk position."""
+    decimals; ties go to the lower parent id, then the lower chunk position. ``columns`` names the
+    index columns to return between ``item_id, rank`` and ``score``."""
     vec = hashed_embedding(F.col("text"), dim) if embedder is None else embedder(F.col("text"))
     q = questions.select(F.col("item_id").alias("query_id"), vec.alias("qvec"))
     c = index.select(F.col("chunk_id").alias("cand_id"), F.col("embedding").alias("cvec"),
                      "parent_id", "_pos")
     hits = exact_top_k(q, c, k, metric="cosine", round_digits=6, tie_cols=["parent_id", "_pos"])
-    detail = index.select(F.col("chunk_id").alias("cand_id"), "chunk_index", "chunk_text")
+    detail = index.select(F.col("chunk_id").alias("cand_id"), F.struct(*columns).alias("chunk"))
     return hits.join(detail, "cand_id").select(
-        F.col("query_id").alias("item_id"), "rank", F.col("cand_id").alias("chunk_id"),
-        "parent_id", "chunk_index", "chunk_text", "score")
+        F.col("query_id").alias("item_id"), "rank", *[F.col(f"chunk.{c}") for c in columns], "score")
+
+
+def article_question_search(spark: SparkSession, tables_dir: str, k: int = 5,
+                            columns=("chunk_id", "parent_id", "title", "chunk_text", "chunk_index")) -> DataFrame:
+    """The most similar article chunks for the question of every valid logged web search.
+
+    Each distinct question is searched once. Chunks that share nothing with it are left out.
+    """
+    index = chunk_index_build(spark, tables_dir).withColumn("_pos", F.col("chunk_index").cast("int"))
+    calls = materialize(calls_of(validate_calls(read_table(spark, tables_dir, "tool_calls")), "web_search")
+                        .where("valid").select("call_id", str_arg("query").alias("item_id")))
+    questions = calls.select("item_id", F.col("item_id").alias("text")).distinct()
+    hits = search_chunks(index, questions, k, columns=columns).where("score > 0")
+    return calls.join(hits, "item_id").drop("item_id")
 
 
 def corpus_similarity_search(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
@@ -265,25 +280,6 @@ def streaming_index_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- search with a trained model
 
-def word_vector_embedder(corpus_tokens: DataFrame, dim: int = 64, seed: int = 42, min_count: int = 2):
-    """Train Spark ML Word2Vec on a token column and return ``embed(df, tokens_col) -> df`` that
-    adds ``embedding`` (mean word vector as ``array<float>``).
-
-    This is one choice of caller model; any function with that shape can be passed instead.
-    """
-    from pyspark.ml.feature import Word2Vec
-    from pyspark.ml.functions import vector_to_array
-
-    model = Word2Vec(vectorSize=dim, minCount=min_count, seed=seed, inputCol="tokens",
-                     outputCol="_w2v", maxIter=1, numPartitions=1).fit(corpus_tokens.select("tokens"))
-
-    def embed_df(df: DataFrame, tokens_col: str = "tokens") -> DataFrame:
-        out = model.setInputCol(tokens_col).transform(df)
-        return out.withColumn("embedding", vector_to_array("_w2v", "float32")).drop("_w2v")
-
-    return embed_df
-
-
 def tfidf_embedder(corpus_tokens: DataFrame, dim: int = 1024, min_doc_freq: int = 1):
     """Fit Spark ML ``HashingTF`` + ``IDF`` on a token column and return ``embed(df, tokens_col)``
     adding ``embedding`` (IDF-weighted term counts as ``array<float>``). Rare terms weigh more,
@@ -305,8 +301,7 @@ def model_embedding_search(spark: SparkSession, tables_dir: str, k: int = 5, emb
     """Benchmark questions answered with embeddings from a model fitted on the document chunks.
 
     ``embedder_factory(chunks_with_tokens) -> embed(df, tokens_col)`` supplies the model; the
-    default fits TF-IDF weights (:func:`tfidf_embedder`), :func:`word_vector_embedder` is
-    another choice.
+    default fits TF-IDF weights (:func:`tfidf_embedder`).
     """
     from tessera.functions.text import tokens as tokenize
 

@@ -33,6 +33,10 @@ JOBS = {
     "financial_statement": market.financial_statement,
     "company_officers_page": registry.company_officers_page,
     "filing_history_page": registry.filing_history_page,
+    "rating_price_moves": market.rating_price_moves,
+    "total_return_history": market.total_return_history,
+    "fundamentals_screen": market.fundamentals_screen,
+    "article_version_history": corpus.article_version_history,
 }
 
 
