@@ -58,6 +58,11 @@ def index_vectors() -> tuple[np.ndarray, np.ndarray]:
     return places, signs
 
 
+def _rows(matrix: np.ndarray) -> pd.Series:
+    """One array per row; the type is named because a task without rows gives none to infer it from."""
+    return pd.Series(list(matrix), dtype=object)
+
+
 def context_vectors(docs: DataFrame) -> np.ndarray:
     """``UNITS x WIDTH`` context vectors summed over every text of ``docs``."""
 
@@ -75,7 +80,7 @@ def context_vectors(docs: DataFrame) -> np.ndarray:
                             total += np.bincount(here * WIDTH + places[near, k], signs[near, k], len(total))
         total = total.reshape(UNITS, WIDTH)
         seen = np.flatnonzero(total.any(axis=1))
-        yield pd.DataFrame({"unit": seen, "context": list(total[seen])})
+        yield pd.DataFrame({"unit": seen, "context": _rows(total[seen])})
 
     parts = docs.select("text").mapInPandas(summed, "unit int, context array<double>")
     sums = parts.groupBy("unit").agg(*[F.sum(F.col("context")[i]).alias(f"c{i}") for i in range(WIDTH)])
@@ -184,8 +189,8 @@ def train(docs: DataFrame, labelled: DataFrame) -> QualityModel:
     def pooled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         memo = Memo(_unit)
         for batch in batches:
-            yield pd.DataFrame({"label": batch["label"],
-                                "vector": list(document_vectors(batch["text"].tolist(), vectors, memo))})
+            yield pd.DataFrame({"label": batch["label"].array,
+                                "vector": _rows(document_vectors(batch["text"].tolist(), vectors, memo))})
 
     sample = labelled.mapInPandas(pooled, "label int, vector array<float>").toPandas()
     y = sample["label"].to_numpy(dtype=float)

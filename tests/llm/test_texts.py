@@ -152,3 +152,10 @@ def test_disguised_words_are_restored(spark):
 def test_bounded_memo():
     memo = tokens.Memo(len, limit=2)
     assert [memo[w] for w in ("a", "bb", "ccc", "a")] == [1, 2, 3, 1] and len(memo) <= 2
+
+
+def test_quality_with_tasks_that_have_no_rows(spark):
+    docs = spark.createDataFrame([("plain words here", 1), ("x x x x", 0)], "text string, label int").repartition(1)
+    spread = docs.union(docs.where("length(text) < 0"))  # the second half of the tasks stays empty
+    scores = [r[0] for r in spread.select(quality.train(spread, spread).score(spread["text"])).collect()]
+    assert len(scores) == 2 and all(0 <= s <= 1 for s in scores)
