@@ -110,24 +110,28 @@ class HiddenMarkov:
 
         ``segments`` is padded with ``CLASSES``; ``first`` marks those that begin a text.
         """
-        n, length = segments.shape
-        alphas, scales = np.empty((length, n, STATES)), np.empty((length, n, 1))
-        state = np.where(first[:, None], self.start, np.full(STATES, 1 / STATES))
+        steps = np.ascontiguousarray(segments.T, dtype=np.int64)
+        length, n = steps.shape
+        ratios, onward = np.ascontiguousarray(self.ratios.T), np.ascontiguousarray(self.moves.T)
+        likely, alphas, scales = np.empty((length, STATES, n)), np.empty((length, STATES, n)), np.empty((length, n))
+        state = np.where(first, self.start[:, None], 1 / STATES)
         for t in range(length):
-            state = (state if t == 0 else state @ self.moves) * self.ratios[segments[:, t]]
-            scales[t] = state.sum(axis=1, keepdims=True)
-            alphas[t] = state = state / scales[t]
-        moves, beta = np.zeros((STATES, STATES)), np.ones((n, STATES))
+            likely[t] = ratios.take(steps[t], axis=1)
+            state = (state if t == 0 else onward @ state) * likely[t]
+            scales[t] = state.sum(axis=0)
+            state /= scales[t]
+            alphas[t] = state
+        moves, beta = np.zeros((STATES, STATES)), np.ones((STATES, n))
         for t in range(length - 1, 0, -1):
             alphas[t] *= beta  # now the posterior of the states at t
-            ahead = beta * self.ratios[segments[:, t]] / scales[t]
-            moves += alphas[t - 1].T @ (ahead * (segments[:, t] < CLASSES)[:, None])
-            beta = ahead @ self.moves.T
+            ahead = beta * likely[t]
+            ahead /= scales[t]
+            moves += alphas[t - 1] @ (ahead * (steps[t] < CLASSES)).T
+            beta = self.moves @ ahead
         alphas[0] *= beta
-        flat = segments.T.ravel()
-        posterior = alphas.reshape(-1, STATES)
-        emitted = np.column_stack([np.bincount(flat, posterior[:, s], CLASSES + 1)[:CLASSES] for s in range(STATES)])
-        return alphas[0][first].sum(axis=0), moves * self.moves, emitted
+        flat = steps.ravel()
+        emitted = np.column_stack([np.bincount(flat, alphas[:, s].ravel(), CLASSES + 1)[:CLASSES] for s in range(STATES)])
+        return alphas[0][:, first].sum(axis=1), moves * self.moves, emitted
 
     def update(self, start: np.ndarray, moves: np.ndarray, emitted: np.ndarray) -> None:
         self.start = (start + 0.1) / (start + 0.1).sum()
@@ -166,23 +170,22 @@ def _segments(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def train(texts: DataFrame, shares: np.ndarray) -> HiddenMarkov:
-    """Baum-Welch over all training texts: each round adds up the expected counts of another part of them."""
+    """Baum-Welch: each round adds up the expected counts of all training texts."""
     model = HiddenMarkov(shares)
-    learnt = texts.where("codes is not null and not held_out").select("doc_id", "classes")
-    for number in range(ROUNDS):
+    learnt = texts.where("codes is not null and not held_out").select("classes")
+    for _ in range(ROUNDS):
 
         def counted(batches: Iterator[pd.DataFrame], model: HiddenMarkov = model) -> Iterator[pd.DataFrame]:
             totals = [np.zeros(STATES), np.zeros((STATES, STATES)), np.zeros((CLASSES, STATES))]
             for batch in batches:
                 segments, first = _segments(batch["classes"].tolist())
-                for at in range(0, len(segments), 4_000):
-                    some = slice(at, at + 4_000)
+                for at in range(0, len(segments), 1_000):
+                    some = slice(at, at + 1_000)
                     for total, more in zip(totals, model.expected(segments[some], first[some])):
                         total += more
             yield pd.DataFrame({"row": np.arange(1 + STATES + CLASSES), "counts": list(np.vstack(totals))})
 
-        part = learnt.where(F.pmod(F.xxhash64("doc_id"), F.lit(ROUNDS)) == number).select("classes")
-        sums = (part.mapInPandas(counted, "row int, counts array<double>").groupBy("row")
+        sums = (learnt.mapInPandas(counted, "row int, counts array<double>").groupBy("row")
                 .agg(*[F.sum(F.col("counts")[s]).alias(f"s{s}") for s in range(STATES)])
                 .orderBy("row").toPandas())  # one row per state and class
         if len(sums):

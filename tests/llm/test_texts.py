@@ -108,6 +108,20 @@ def test_language_model_adds_up_and_beats_word_counts(spark, docs):
     assert hidden_markov.score_texts(docs.limit(0), F.lit(False)).count() == 0
 
 
+def test_every_training_text_counts_in_every_round(spark):
+    rng = random.Random(5)
+    rows = [(i, " ".join(rng.choices(["ash", "birch", "cedar", "elm", "fir"], k=rng.randint(1, 300)))) for i in range(60)]
+    texts = hidden_markov.encoded(spark.createDataFrame(rows, "doc_id bigint, text string"), F.lit(False)).cache()
+    shares = np.full(hidden_markov.CLASSES, 1 / hidden_markov.CLASSES)
+    model = hidden_markov.HiddenMarkov(shares)
+    segments = hidden_markov._segments([r[0] for r in texts.where("codes is not null").select("classes").collect()])
+    for _ in range(hidden_markov.ROUNDS):
+        model.update(*model.expected(*segments))
+    trained = hidden_markov.train(texts, shares)
+    np.testing.assert_allclose(trained.ratios, model.ratios, rtol=1e-6)
+    np.testing.assert_allclose(trained.moves, model.moves, rtol=1e-6)
+
+
 def test_forward_recursion_is_the_sum_over_all_paths():
     from itertools import product
 
