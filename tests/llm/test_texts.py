@@ -165,12 +165,19 @@ def test_disguised_words_are_restored(spark):
 
 def test_quoted_and_doubled_disguises_are_read(spark):
     corpus = spark.createDataFrame([("the idiot met a loser and a moron in the idiot town",)] * 5, "text string")
-    reader = toxicity.Reader(toxicity.letter_model(corpus), set)
+    reader = toxicity.Reader(toxicity.letter_model(corpus), {}, set)
     plain = set(toxicity._spellings("idiot"))
     for written in ('"1d10t"', '"i.d.i.o.t"', "iddiiott", "(1d10t)", "!d10t"):  # made-up disguises
         assert plain <= reader.read(f"an {written} here")[1], written
 
 
+def test_spaced_out_words_are_told_apart(spark):
+    corpus = spark.createDataFrame([("you are a fool and an idiot in a class of your own",)] * 5, "text string")
+    reader = toxicity.Reader(toxicity.letter_model(corpus), toxicity.word_costs(corpus), set)
+    for text, word in (("you are a i d i o t", "idiot"), ("y o u i d i o t", "idiot"), ("i d i o t", "idiot"), ("a c l a s s", "class")):
+        assert set(toxicity._spellings(word)) in reader.read(text), text  # made-up insults
+
+
 def test_bounded_memo():
     memo = tokens.Memo(len, limit=2)
     assert [memo[w] for w in ("a", "bb", "ccc", "a")] == [1, 2, 3, 1] and len(memo) <= 2
