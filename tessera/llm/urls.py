@@ -84,7 +84,7 @@ def blocked_probability(host: Column, path: Column, weights: np.ndarray) -> Colu
 def judge(pages: DataFrame, rules: list[tuple[str, str]], sample: int = 4_000) -> DataFrame:
     """``page_id``, ``host``, ``path``, ``rule`` and ``verdict`` (allow or block) for every row of ``pages``.
 
-    The classifier learns from at most ``sample`` urls that the rules decide, and from the rules
+    The classifier learns from at most ``sample`` different urls that the rules decide, and from the rules
     themselves. A null url has an empty host and path and is judged like any other without a rule.
     Repeated rows are kept, other columns ignored, and an empty table gives no rows.
     """
@@ -92,7 +92,7 @@ def judge(pages: DataFrame, rules: list[tuple[str, str]], sample: int = 4_000) -
     parts = pages.select("page_id", host.alias("host"), path.alias("path"))
     rule, verdict = longest_rule(F.col("host"), F.col("path"), rules)
     ruled = parts.withColumn("rule", rule).withColumn("ruled", verdict)
-    chosen = (ruled.where("ruled is not null").select("host", "path", F.col("ruled").alias("verdict"))
+    chosen = (ruled.where("ruled is not null").select("host", "path", F.col("ruled").alias("verdict")).distinct()
               .orderBy(F.xxhash64("host", "path"), "host", "path").limit(sample))
     own = pages.sparkSession.createDataFrame(
         [(place.partition("/")[0], "/" + place.partition("/")[2], decision) for decision, place in rules],

@@ -64,3 +64,11 @@ def test_urls(spark):
     assert (rows[2].rule, rows[2].verdict, rows[3].rule, rows[4].rule) == ("example.com/en/", "block", "net/es/", "com/")
     assert (rows[5].host, rows[5].path, rows[6].host, rows[7].rule, rows[8].path) == ("", "", "", None, "/de/\nb")
     assert all(r.verdict in ("allow", "block") for r in rows.values())
+
+
+def test_repeated_urls_count_once_in_the_sample(spark, monkeypatch):
+    learnt = []
+    monkeypatch.setattr(urls, "train", lambda rows: learnt.extend(rows.collect()) or np.zeros(urls.BUCKETS + 1))
+    pages = spark.createDataFrame([(i, f"http://a.example/{i % 5}") for i in range(100)], "page_id bigint, url string")
+    urls.judge(pages, [("block", "a.example/")], sample=5)
+    assert {r["path"] for r in learnt} == {"/", "/0", "/1", "/2", "/3", "/4"}
