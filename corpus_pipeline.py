@@ -37,10 +37,19 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near copies: the one with the smallest id."""
-    groups = near_duplicates.near_duplicates(docs)
+    """One document of each group of near copies: the one with the smallest id.
+
+    Rows with the same id are one document. Rows without an id are compared as well, and come last.
+    """
+    given = "given_id"
+    while given in docs.columns:
+        given += "_"
+    numbered = (docs.withColumn(given, F.col("doc_id"))
+                .withColumn("doc_id", F.coalesce(F.col("doc_id"), F.lit(2 ** 63 - 1) - F.monotonically_increasing_id())))
+    groups = near_duplicates.near_duplicates(numbered)
     copies = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    kept = numbered.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id"])
+    return kept.withColumn("doc_id", F.col(given)).select(docs.columns)
 
 
 def pack_windows(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tessera.llm import bpe, hidden_markov, labelled, near_duplicates, packing, quality, token_files, tokens, toxicity
 from tessera.llm.jobs import tokenizer_file
 
@@ -66,6 +67,14 @@ def test_packing_places_every_id_once(docs):
         assert ends.iloc[-1] <= 64 and not ends.iloc[-1] & (ends.iloc[-1] - 1)
 
 
+def test_one_row_stays_of_repeated_ids_and_of_copies_without_an_id(spark, scratch):
+    one, two, three = (" ".join(f"{w}{i}" for i in range(30)) for w in ("ash", "elm", "fir"))
+    rows = [(1, one), (1, one), (2, one), (None, one), (None, two), (None, two), (3, three), (None, None)]
+    spark.createDataFrame(rows, "doc_id bigint, text string").write.parquet(f"{scratch}/docs")
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.read.parquet(f"{scratch}/docs"), "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, one), (None, two), (3, three), (None, None)], key=str)
+
+
 def _shingles(text, width):
     words = (text or "").encode().lower().split()
     return {tuple(words[i: i + width]) for i in range(max(1, len(words) - width + 1))} if words else set()
