@@ -17,10 +17,11 @@ from tessera.session import work_dir
 
 
 def positions_within_groups(df: DataFrame, group: str, order: list[Column],
-                            out: str = "position") -> DataFrame:
+                            out: str = "position", kind: str = "int") -> DataFrame:
     """``df`` plus ``out``: the 1-based position of each row inside its ``group`` by ``order``.
 
-    ``order`` must be a total order within a group (end it with a unique column).
+    ``order`` must be a total order within a group (end it with a unique column). ``kind`` is the
+    type of ``out``; groups of over two billion rows need ``bigint``.
     """
     path = work_dir(df.sparkSession, "slices")
     (df.repartitionByRange(F.col(group), *order).withColumn("_slice", F.spark_partition_id())
@@ -33,5 +34,5 @@ def positions_within_groups(df: DataFrame, group: str, order: list[Column],
     before = Window.partitionBy(group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = slices.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
     return (numbered.join(offsets, ["_slice", group])
-            .withColumn(out, (F.col("_offset") + F.col("_local")).cast("int"))
+            .withColumn(out, (F.col("_offset") + F.col("_local")).cast(kind))
             .drop("_slice", "_local", "_offset"))
