@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from tessera import session
 from tessera.llm import (
+    best_fit,
     bpe,
     hidden_markov,
+    importance,
     labelled,
     near_duplicates,
     packing,
@@ -25,6 +27,7 @@ from tessera.llm import (
     toxicity,
     urls,
     vector_groups,
+    whitening,
 )
 from tessera.sources.landed import read_table
 
@@ -119,3 +122,24 @@ def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def text_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's log10 probability; documents of fold 2 of 7 are held out of training."""
     return hidden_markov.score_texts(read_table(spark, tables_dir, "documents"), _remainder(7) == 2)
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector, in fixed point, on the 32 principal components of all vectors, with unit variance.
+
+    ``deviation`` is null where the exact value needs more than 64 bits.
+    """
+    vectors = (read_table(spark, tables_dir, "embeddings")
+               .select("vec_id", whitening.whole_numbers(F.col("embedding"), 64, 1_000_000).alias("vector")))
+    return whitening.whiten(vectors, 32).withColumn("deviation", F.expr("try_cast(deviation AS BIGINT)"))
+
+
+def resampled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's weight towards the benchmark texts; a tenth of those with 20 words or more are drawn."""
+    return importance.resample(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"), longest=1)
+
+
+def whole_document_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document placed, whole where it fits, into as few sequences of 2,048 ids as possible."""
+    pieces = best_fit.cut(read_table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
+    return best_fit.place(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
