@@ -8,11 +8,12 @@
    differs in at most ``ERRORS``; every chunk is indexed once for each way to leave that many values
    out, so equal keys find all such pairs. At a similarity of 0.8, a pair has no common key with a
    probability below 3 in a million.
-4. Members of a key are compared with one member of that key first, by signature; keys that still
-   hold members of more than one family are then searched for near pairs across families. So every
-   pair to be found lies within one family.
-5. Within a family, links are confirmed on the full sets, as products of incidence matrices of
-   bounded blocks. A group of copies is never expanded into rows for all its pairs.
+4. Members of a key are compared with one member first, by signature, and form families. Members that
+   are not in its family (strays) then meet the whole key. So every pair to be found lies within one family.
+5. Within a family, links are confirmed on the full sets, as products of incidence matrices. A large
+   family is cut into blocks, each with the family's first member. Only what that leaves unconnected meets
+   the whole family, and blocks return links between groups, so their number grows with the documents
+   and not with their pairs.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.components import components, smallest_reachable, stored
@@ -33,8 +34,10 @@ CHUNKS, CHUNK, ERRORS = 10, 5, 1
 #: Signatures that differ in more values than this are not compared in full. At a similarity of
 #: 0.8, one pair in ten million differs in so many.
 FARTHEST = 25
-#: Keys with more members are compared in blocks of about so many; smaller ones by a join.
+#: Larger keys and families are compared in blocks of about so many documents or so many shingles.
 BLOCK = 1_000
+BLOCK_SHINGLES = 2_000_000
+#: Keys with no more members are compared by a join.
 FEW = 16
 STRIP = 4_096
 
@@ -132,11 +135,9 @@ def _close(pairs: DataFrame, classes: DataFrame) -> DataFrame:
     return pairs.join(one, "a").join(other, "b").where(near("sa", "sb")).select("a", "b")
 
 
-def _links_in(tile: pd.DataFrame, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Index pairs of the tile's left and right rows whose full sets are similar enough."""
-    sets = [np.frombuffer(s, dtype=np.uint64) for s in tile["set"]]
+def _links_in(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Index pairs of the ``left`` and ``right`` ones of the full sets that are similar enough."""
     sizes = np.array([len(s) for s in sets], dtype=np.int64)
-    left, right = (np.flatnonzero(tile[side].to_numpy()) for side in ("left", "right"))
     _, column, found = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     owner = np.repeat(np.arange(len(sets)), sizes)
     common = found[column] > 1  # the others are in no intersection
@@ -151,79 +152,110 @@ def _links_in(tile: pd.DataFrame, percent: int) -> Iterator[tuple[np.ndarray, np
         present[owner[some], column[some] - at] = 1
         shared += present[left] @ present[right].T
     i, j = np.nonzero(100 * shared >= percent * (sizes[left][:, None] + sizes[right] - shared))
-    yield left[i], right[j]
+    return left[i], right[j]
+
+
+def _group_links(one: np.ndarray, other: np.ndarray) -> pd.DataFrame:
+    """Links between groups, once each, from the groups of linked documents."""
+    return pd.DataFrame({"a": np.maximum(one, other), "b": np.minimum(one, other)}).query("a != b").drop_duplicates()
+
+
+def _strays_meet_all(members: DataFrame, kind: str, blocks: Column) -> DataFrame:
+    """Deal out each ``kind`` of rows so that its strays meet all its rows: strays as ``left``, all as ``right``.
+
+    A task gets one block of strays and one of all rows, told apart by ``i`` and ``j``.
+    """
+    counted = stored(members.groupBy(kind).agg(blocks.alias("blocks"), F.ceil(F.count_if("stray") / BLOCK).cast("int").alias("i_blocks"))
+                     .where("i_blocks > 0"), "stray-blocks")
+    rows = members.join(counted, kind).withColumn("at", F.xxhash64("id"))
+    left = (rows.where("stray").withColumn("i", F.pmod("at", "i_blocks").cast("int"))
+            .withColumn("j", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
+    right = (rows.withColumn("j", F.pmod("at", "blocks").cast("int"))
+             .withColumn("i", F.explode(F.sequence(F.lit(0), F.col("i_blocks") - 1))))
+    return (left.withColumn("left", F.lit(True)).unionByName(right.withColumn("left", F.lit(False)))
+            .drop("at", "blocks", "i_blocks", "stray"))
 
 
 def _confirmed(families: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Links between members of each family (``id``, ``family``), confirmed on their full shingle sets.
+    """Links that connect the similar members of each family (``id``, ``n`` shingles, ``family``), by their full sets.
 
-    Small families share a task's batch; large ones are cut into blocks, and each block meets itself
-    and every other once. Each batch returns links that connect what it found linked.
+    Small families share a task's batch. Large ones are cut into blocks, with the first member in each.
     """
+    texts = docs.select(F.col("doc_id").cast("bigint").alias("id"), F.col("text").cast("string").cast("binary").alias("text"))
 
-    def made(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        memo = Memo(xxhash.xxh3_64_digest)
-        for batch in batches:
-            yield batch[["id", "family", "blocks"]].assign(set=[shingles(t, width, memo).tobytes() for t in batch["text"]])
+    def with_sets(rows: DataFrame) -> DataFrame:
+        def made(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            memo = Memo(xxhash.xxh3_64_digest)
+            for batch in batches:
+                yield batch.drop(columns="text").assign(set=[shingles(t, width, memo).tobytes() for t in batch["text"]])
+
+        kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema)
+        return rows.join(texts, "id").mapInPandas(made, f"{kinds}, set binary")
+
+    def sets_of(tile: pd.DataFrame) -> list[np.ndarray]:
+        return [np.frombuffer(s, dtype=np.uint64) for s in tile["set"]]
 
     def compared(batch: pd.DataFrame) -> pd.DataFrame:
         found = [pd.DataFrame({"a": [], "b": []}, dtype="int64")]
         for _, tile in batch.groupby("family"):
-            ids = tile["id"].to_numpy()
-            to = smallest_reachable(ids, list(_links_in(tile, percent)))
+            ids, every = tile["id"].to_numpy(), np.arange(len(tile))
+            to = smallest_reachable(ids, [_links_in(sets_of(tile), every, every, percent)])
             found.append(pd.DataFrame({"a": ids[to != ids], "b": to[to != ids]}))
         return pd.concat(found)
 
-    sized = families.groupBy("family").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    members = stored(families.join(sized, "family"), "families")
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("n") / BLOCK_SHINGLES)).cast("int")
+    members = stored(families.join(families.groupBy("family").agg(blocks.alias("blocks")), "family"), "families")
     batches = members.count() // BLOCK + 1
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("id"), F.col("text").cast("string").cast("binary").alias("text"))
-    sets = texts.join(members, "id").mapInPandas(made, "id bigint, family bigint, blocks int, set binary")
-    met = _meeting(sets).withColumn("batch", F.when(F.col("blocks") > 1, F.col("family")).otherwise(F.pmod(F.xxhash64("family"), F.lit(batches))))
-    return met.withColumn("large", F.col("blocks") > 1).groupBy("large", "batch", "i", "j").applyInPandas(compared, "a bigint, b bigint")
-
-
-def _meeting(rows: DataFrame) -> DataFrame:
-    """Each row once per pair of blocks in which its own block takes part, as its left or right side."""
-    return (rows.withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-            .withColumn("i", F.least("block", "other")).withColumn("j", F.greatest("block", "other"))
-            .withColumn("left", F.col("block") <= F.col("other")).withColumn("right", F.col("block") >= F.col("other"))
-            .drop("block", "other"))
+    last = F.col("blocks") - 1
+    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    dealt = (with_sets(members)
+             .withColumn("block", F.explode(F.when(F.col("id") == F.col("family"), F.sequence(F.lit(0), last)).otherwise(F.array(own))))
+             .withColumn("large", last > 0)
+             .withColumn("batch", F.when(last > 0, F.col("family")).otherwise(F.pmod(F.xxhash64("family"), F.lit(batches)))))
+    links = stored(dealt.groupBy("large", "batch", "block").applyInPandas(compared, "a bigint, b bigint"), "links-in-blocks")
+
+    large = members.where("blocks > 1").select("id", "n", "family")
+    if large.isEmpty():
+        return links
+    groups = components(links).withColumnRenamed("node", "id")
+    large = (large.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+             .withColumn("stray", F.col("component") != F.col("family")))
+
+    def met(tile: pd.DataFrame) -> pd.DataFrame:
+        left, group = tile["left"].to_numpy(), tile["component"].to_numpy()
+        a, b = _links_in(sets_of(tile), np.flatnonzero(left), np.flatnonzero(~left), percent)
+        return _group_links(group[a], group[b])
+
+    strays = _strays_meet_all(large, "family", blocks).select("id", "family", "i", "j", "left", "component")
+    return links.union(with_sets(strays).groupBy("family", "i", "j").applyInPandas(met, "a bigint, b bigint"))
 
 
 def _across_groups(keys: DataFrame, groups: DataFrame, classes: DataFrame) -> DataFrame:
-    """Near pairs with a common key that lie in different groups."""
+    """Links between groups that hold near pairs with a common key (``key``, ``id``, ``first``)."""
     grouped = (keys.join(groups.withColumnRenamed("node", "id"), "id", "left")
-               .select("key", "id", F.coalesce("component", "id").alias("component")))
-    mixed = (grouped.groupBy("key").agg(F.count("*").alias("rows"), F.min("component").alias("low"), F.max("component").alias("high"))
-             .where("low < high").select("key", "rows"))
+               .select("key", "id", "first", F.coalesce("component", "id").alias("component")))
+    mixed = (grouped.groupBy("key").agg(F.count("*").alias("rows"), F.min("component").alias("low"), F.max("component").alias("high"),
+                                        F.max(F.when(F.col("id") == F.col("first"), F.col("component"))).alias("main"))
+             .where("low < high").select("key", "rows", "main"))
     members = stored(grouped.join(mixed, "key"), "mixed-keys")
     few, many = members.where(F.col("rows") <= FEW), members.where(F.col("rows") > FEW)
     one, other = few.select("key", F.col("id").alias("a"), F.col("component").alias("ca")), few.select(
         "key", F.col("id").alias("b"), F.col("component").alias("cb"))
     pairs = one.join(other, "key").where("a > b and ca != cb").select("a", "b").distinct()
-    return _close(pairs, classes).union(_in_blocks(many, classes)).distinct()
-
-
-def _in_blocks(members: DataFrame, classes: DataFrame) -> DataFrame:
-    """Near pairs of different groups within large keys: each block meets itself and every other once."""
-    met = _meeting(members.withColumn("blocks", F.ceil(F.col("rows") / BLOCK).cast("int"))
-                   .join(classes.select("id", "signature"), "id"))
+    many = many.select("key", "id", "component", (F.col("component") != F.col("main")).alias("stray"))
+    met = _strays_meet_all(many, "key", F.ceil(F.count("*") / BLOCK).cast("int")).join(classes.select("id", "signature"), "id")
 
     def compared(tile: pd.DataFrame) -> pd.DataFrame:
         s = np.frombuffer(b"".join(tile["signature"]), dtype=np.uint16).reshape(len(tile), -1)
-        ids, groups = tile["id"].to_numpy(), tile["component"].to_numpy()
-        right = np.flatnonzero(tile["right"].to_numpy())
-        found = [np.empty((0, 2), dtype=np.int64)]
-        for i in np.flatnonzero(tile["left"].to_numpy()):
-            others = right[groups[right] != groups[i]]
-            near = others[_differing(s[others], s[i]) <= FARTHEST]
-            found.append(np.column_stack([np.full(len(near), ids[i]), ids[near]]))
-        pairs = np.concatenate(found)
-        return pd.DataFrame({"a": pairs.max(axis=1), "b": pairs.min(axis=1)})
+        left, group = tile["left"].to_numpy(), tile["component"].to_numpy()
+        right = np.flatnonzero(~left)
+        found = [_group_links(group[:0], group[:0])]
+        for i in np.flatnonzero(left):
+            near = group[right[_differing(s[right], s[i]) <= FARTHEST]]
+            found.append(_group_links(np.full(len(near), group[i]), near))
+        return pd.concat(found).drop_duplicates()
 
-    return met.groupBy("key", "i", "j").applyInPandas(compared, "a bigint, b bigint")
+    return _close(pairs, classes).union(met.groupBy("key", "i", "j").applyInPandas(compared, "a bigint, b bigint")).distinct()
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -240,18 +272,18 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     classes = stored(some.groupBy("print").agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("n"),
                                                F.first("signature").alias("signature")), "classes")
     keys = _keys(classes)
-    shared = (keys.groupBy("key").agg(F.count("*").alias("rows"), F.min_by("id", F.xxhash64("id", "key")).alias("first"))
+    shared = (keys.groupBy("key").agg(F.count("*").alias("rows"), F.min_by("id", F.xxhash64("id")).alias("first"))
               .where("rows > 1").select("key", "first"))
     keys = stored(keys.join(shared, "key"), "shared-keys")  # most keys have one member and go here
     first = (keys.where("id != first").select(F.greatest("id", "first").alias("a"), F.least("id", "first").alias("b")).distinct())
     near = stored(_close(first, classes), "near-pairs")
     families = components(near)
-    rest = stored(_across_groups(keys.select("key", "id"), families, classes), "near-pairs")
+    rest = stored(_across_groups(keys, families, classes), "near-pairs")
     if not rest.isEmpty():
         families = components(near.union(rest))
     families = families.select(F.col("node").alias("id"), F.col("component").alias("family"))
     families = families.union(families.select("family", "family").distinct())
-    groups = components(_confirmed(families, docs, width, percent))
+    groups = components(_confirmed(families.join(classes.select("id", "n"), "id"), docs, width, percent))
     groups = classes.select("id", "print").join(groups.withColumnRenamed("node", "id"), "id", "left")
     found = groups.select("print", F.coalesce("component", "id").alias("component_id"))
     return (some.select("doc_id", "n_shingles", "print").join(found, "print").drop("print")

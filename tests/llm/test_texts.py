@@ -80,7 +80,10 @@ def _shingles(text, width):
     return {tuple(words[i: i + width]) for i in range(max(1, len(words) - width + 1))} if words else set()
 
 
-def test_near_duplicates_match_brute_force(spark, docs):
+@pytest.mark.parametrize(("block", "few"), [(1_000, 16), (12, 3)])
+def test_near_duplicates_match_brute_force(spark, docs, monkeypatch, block, few):
+    monkeypatch.setattr(near_duplicates, "BLOCK", block)  # small blocks make every large-group step run
+    monkeypatch.setattr(near_duplicates, "FEW", few)
     rng = random.Random(1)
     base = [[rng.choice("abcdefghij") * rng.randint(1, 9) + str(rng.randint(0, 99)) for _ in range(60)] for _ in range(5)]
     copies = []
@@ -103,6 +106,22 @@ def test_near_duplicates_match_brute_force(spark, docs):
     assert found == {i: (len(texts[i]), group[i]) for i in texts}
 
 
+def test_links_grow_with_the_copies_and_not_with_their_pairs(spark, monkeypatch):
+    rng = random.Random(9)
+    words = [f"w{rng.randint(0, 10 ** 6)}" for _ in range(80)]
+    monkeypatch.setattr(near_duplicates, "BLOCK", 100)
+    links, whole = [], near_duplicates.components
+    monkeypatch.setattr(near_duplicates, "components", lambda df: links.append(df.count()) or whole(df))
+    most = []
+    for n in (500, 2_000):
+        copies = [(i, " ".join(words[:at] + [f"new{i}"] + words[at + 1:])) for i in range(n) for at in [rng.randrange(80)]]
+        links.clear()
+        found = near_duplicates.near_duplicates(spark.createDataFrame(copies, "doc_id bigint, text string"))
+        assert found.select("component_id").distinct().count() == 1
+        most.append(max(links))
+    assert most[1] < 6 * most[0] and most[1] < 6 * 2_000
+
+
 def test_language_model_adds_up_and_beats_word_counts(spark, docs):
     rng = random.Random(2)
     kinds = [["red", "blue", "green", "pink"], ["un", "deux", "trois", "cinq"]]
