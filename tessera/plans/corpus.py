@@ -17,6 +17,7 @@ from tessera.operators.articles import (article_stats, articles_from_dump, page_
 from tessera.operators.changes import (apply_cleaned_changes, change_summary, clean_changes,
                                        cleaning_stats, compare_cleaned, non_empty_articles,
                                        sample_changes, top_markup_removed)
+from tessera.operators.links import article_links, link_rank
 from tessera.operators.merge import (INSERT, POST, apply_changes, changes_of, distinct_changes,
                                      merge_join, state_of, version_history)
 from tessera.schemas import (ARTICLE_COLUMNS, ARTICLE_DDL, CHANGE_COLUMNS, CHANGE_DDL,
@@ -83,6 +84,15 @@ def articles_stats_per_snapshot(spark: SparkSession, tables_dir: str) -> DataFra
     return article_stats(arts, group_by=("snapshot",))
 
 
+def article_link_rank(spark: SparkSession, tables_dir: str, snapshot: int = 3) -> DataFrame:
+    """Every article of a dump ranked by the links between articles, redirects followed."""
+    pages = dump_pages(spark, tables_dir).where(F.col("snapshot") == snapshot)
+    articles = dump_ingest(spark, tables_dir, snapshot)
+    redirects = pages.where((F.col("ns") == 0) & F.col("redirect._title").isNotNull()).select(
+        F.col("id").alias("page_id"), "title", F.col("redirect._title").alias("target_title"))
+    return link_rank(articles, article_links(articles, redirects))
+
+
 def articles_jsonl_staging(spark: SparkSession, tables_dir: str, snapshot: int = 3) -> DataFrame:
     """Round trip of the snapshot's articles through bounded JSON-lines files."""
     staging = f"{work_dir(spark, 'articles_jsonl')}/staging"
