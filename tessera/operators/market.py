@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.operators.tools import STATEMENT_TYPES, interval_value, str_arg, strip_ws
+from tessera.operators.tools import INTERVALS, PERIODS, STATEMENT_TYPES, interval_value, str_arg, strip_ws
 from tessera.session import materialize
 
 FIXED_INTERVAL_MINUTES = {"1m": 1, "2m": 2, "5m": 5, "15m": 15, "30m": 30, "60m": 60, "90m": 90,
@@ -131,14 +131,45 @@ def _failed(calls: DataFrame) -> DataFrame:
 
 
 def _period_lower_bound(as_of: Column, period: Column) -> Column:
-    """Exclusive lower bound ``as_of - period`` (calendar months and days)."""
+    """Lower bound of a period: ``as_of`` less calendar months and days (exclusive), or the start of the
+    year for ``ytd`` (inclusive). ``max`` has none."""
     out = None
     time_of_day = F.pmod(F.unix_micros(as_of), F.lit(DAY_MICROS))
     for code, (months, days) in PERIOD_STEPS.items():
         day = F.date_sub(F.add_months(utc_date(as_of), -months), days)
         e = F.timestamp_micros(F.unix_date(day).cast("bigint") * DAY_MICROS + time_of_day)
         out = F.when(period == code, e) if out is None else out.when(period == code, e)
-    return out
+    return out.when(period == "ytd", utc_midnight(F.trunc(utc_date(as_of), "year")))
+
+
+def stored_history(valid_ticks: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(bars, periods): what answers any history request by equal symbol, period and interval codes.
+
+    ``bars`` has the bars of every symbol and interval over the whole history (``period`` is empty),
+    and the bar in which a period begins, cut to that period (``period`` is its code). ``periods`` has, per
+    symbol, period and interval, the start of that first bar: a request's bars are its own first one and
+    all whole ones after it.
+    """
+    minutes = materialize(minute_bars(valid_ticks))
+    keys = ["symbol", "interval", "bar_start"]
+    in_bars = (minutes.withColumn("interval", F.explode(F.array(*map(F.lit, INTERVALS))))
+               .withColumn("bar_start", bucket_start(F.col("minute"), F.col("interval"))))
+    lower = (minutes.groupBy("symbol").agg(F.max("last").getField("ts").alias("as_of"))
+             .withColumn("period", F.explode(F.array(*map(F.lit, PERIODS))))
+             .withColumn("lo", _period_lower_bound(F.col("as_of"), F.col("period"))))
+    periods = materialize(lower.withColumn("interval", F.explode(F.array(*map(F.lit, INTERVALS))))
+                          .withColumn("bar_start", bucket_start(F.col("lo"), F.col("interval"))))
+    # the year to date begins with its first minute; other periods begin after their bound, within a minute
+    begins = F.col("minute") >= F.col("lo") + F.when(F.col("period") == "ytd", F.expr("INTERVAL 0 SECOND")).otherwise(F.expr("INTERVAL 1 MICROSECOND"))
+    later = in_bars.join(periods.select(*keys, "period", "lo"), keys).where(begins).drop("lo", "minute", "ticks")
+    edge = (valid_ticks.withColumn("minute", minute_start(F.col("ts")))
+            .join(lower.where("period != 'ytd'").select("symbol", "period", "lo", minute_start(F.col("lo")).alias("minute")), ["symbol", "minute"])
+            .where((F.col("ts") > F.col("lo")) & (F.col("lo") > F.col("minute"))))
+    edge = (ohlcv(edge, ["symbol", "minute", "period"]).withColumn("interval", F.explode(F.array(*map(F.lit, INTERVALS))))
+            .withColumn("bar_start", bucket_start(F.col("minute"), F.col("interval"))).drop("minute", "ticks"))
+    parts = in_bars.drop("minute", "ticks").withColumn("period", F.lit("")).unionByName(later).unionByName(edge)
+    bars = finish_bars(merge_bars(parts.withColumn("ticks", F.lit(1)), [*keys, "period"])).drop("ticks", "first", "last")
+    return bars, periods.select("symbol", "period", "interval", F.coalesce("bar_start", F.timestamp_micros(F.lit(-2 ** 55))).alias("begins"))
 
 
 def history_bars(calls: DataFrame, valid_ticks: DataFrame) -> DataFrame:
@@ -156,8 +187,7 @@ def history_bars(calls: DataFrame, valid_ticks: DataFrame) -> DataFrame:
     minutes = materialize(minute_bars(valid_ticks))
     as_of = minutes.groupBy("symbol").agg(F.max("last").getField("ts").alias("as_of"))
     r = req.select(*same).distinct().join(as_of, "symbol", "left").withColumn(
-        "lo", F.when(F.col("period") == "ytd", utc_midnight(F.trunc(utc_date(F.col("as_of")), "year")))
-        .when(F.col("period") != "max", _period_lower_bound(F.col("as_of"), F.col("period"))))
+        "lo", _period_lower_bound(F.col("as_of"), F.col("period")))
     # a bound is exclusive except for ytd; a bound that is not minute-aligned splits one minute
     r = r.withColumn("lo_inclusive", F.col("period") == "ytd").withColumn("lo_minute", minute_start(F.col("lo")))
     rq = r.where(F.col("as_of").isNotNull())
