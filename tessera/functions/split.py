@@ -19,7 +19,9 @@ The rule, with sizes in Unicode code points:
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator, Sequence
+from hashlib import md5
 
 import pandas as pd
 from pyspark.sql import Column
@@ -113,3 +115,44 @@ def split_text(text: Column, chunk_size: int = DEFAULT_CHUNK_SIZE,
             yield texts.map(lambda t: split_text_py(t, chunk_size, chunk_overlap, seps))
 
     return _split_batches(text)
+
+
+def stable_cuts(text: str, shortest: int = 400, longest: int = 900, window: int = 40) -> Iterator[tuple[int, int]]:
+    """Start and end of pieces whose ends depend on the text around them only.
+
+    A piece may end after a space if a hash of the last ``window`` characters says so, which one space in 16
+    does. So an edit moves the cuts near it, and the next place that allows a cut puts the others back.
+    """
+    start = 0
+    while start < len(text):
+        end = min(start + longest, len(text))
+        space = text.find(" ", start + shortest - 1, end)
+        while space >= 0:
+            if md5(text[max(0, space + 1 - window): space + 1].encode()).hexdigest()[0] == "0":
+                end = space + 1
+                break
+            space = text.find(" ", space + 1, end)
+        yield start, end
+        start = end
+
+
+def split_stable(text: Column, overlap: int = 100) -> Column:
+    """Chunks of ``text`` between :func:`stable_cuts`, each with the ``overlap`` characters before it.
+
+    ``array<struct<chunk_text, repeat>>``; ``repeat`` counts earlier chunks of the same text. NULL or
+    empty text gives ``[]``.
+    """
+
+    @F.pandas_udf("array<struct<chunk_text: string, repeat: int>>")
+    def _split_batches(texts: pd.Series) -> pd.Series:
+        def chunks(text: str | None) -> list[dict]:
+            seen, out = Counter(), []
+            for start, end in stable_cuts(text or ""):
+                chunk = text[max(0, start - overlap): end]
+                out.append({"chunk_text": chunk, "repeat": seen[chunk]})
+                seen[chunk] += 1
+            return out
+
+        return texts.map(chunks)
+
+    return _split_batches(text)

@@ -101,5 +101,21 @@ def article_stats(articles: DataFrame, group_by=()) -> DataFrame:
     return articles.agg(*aggs)
 
 
+def contributor_sketches(articles: DataFrame, group_by: str = "snapshot", precision: int = 13) -> DataFrame:
+    """One small summary of the contributor names per group, which can be merged (HyperLogLog).
+
+    Its estimates are off by about ``1.04 / sqrt(2 ** precision)``.
+    """
+    return articles.groupBy(group_by).agg(F.hll_sketch_agg("contributor_name", precision).alias("sketch"))
+
+
+def merged_contributors(sketches: DataFrame, sets: DataFrame) -> DataFrame:
+    """Estimated distinct contributors over each of the ``sets`` of ``snapshots``, from stored summaries alone."""
+    wanted = sets.select("snapshots", F.explode("snapshots").alias("snapshot"))
+    merged = (wanted.join(sketches, "snapshot").groupBy("snapshots")
+              .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("double").alias("contributors")))
+    return sets.select("snapshots").join(merged, "snapshots", "left").fillna(0.0, ["contributors"])
+
+
 def select_articles(df: DataFrame) -> DataFrame:
     return df.select(*ARTICLE_COLUMNS)

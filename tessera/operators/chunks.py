@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.split import (DEFAULT_CHUNK_OVERLAP, DEFAULT_CHUNK_SIZE,
-                                     DEFAULT_SEPARATORS, split_text)
+                                     DEFAULT_SEPARATORS, split_stable, split_text)
 from tessera.functions.text import code_point_prefix
 from tessera.schemas import CHUNK_COLUMNS
 
@@ -56,6 +56,25 @@ def chunk_articles(articles: DataFrame, chunk_size: int = DEFAULT_CHUNK_SIZE,
     )
 
 
+def chunk_lifetimes(versions: DataFrame) -> DataFrame:
+    """Chunks of article versions that an edit leaves alone but for those around it, and how long each lived.
+
+    ``versions`` has ``page_id``, ``text_cleaned``, ``valid_from_version`` and ``valid_to_version`` (null while
+    current). A chunk's id comes from its text, so it is the same in every version that has the chunk.
+    Returns one row per version and chunk: ``chunk_id, page_id, chunk_index, chunk_text``, the version's
+    bounds, ``since_version`` (when the chunk last appeared) and ``removed`` (it ends with this version).
+    """
+    cut = versions.select("page_id", "valid_from_version", "valid_to_version",
+                          F.posexplode(split_stable(F.col("text_cleaned"))).alias("chunk_index", "chunk"))
+    named = cut.select(F.md5(F.concat_ws("_", "page_id", "chunk.repeat", "chunk.chunk_text")).alias("chunk_id"), "page_id",
+                       "chunk_index", "chunk.chunk_text", "valid_from_version", "valid_to_version")
+    lives = Window.partitionBy("page_id", "chunk_id").orderBy("valid_from_version")
+    came = ~F.col("valid_from_version").eqNullSafe(F.lag("valid_to_version").over(lives))
+    gone = F.col("valid_to_version").isNotNull() & ~F.col("valid_to_version").eqNullSafe(F.lead("valid_from_version").over(lives))
+    return (named.withColumn("appeared", F.when(came, F.col("valid_from_version"))).withColumn("removed", gone)
+            .withColumn("since_version", F.max("appeared").over(lives.rowsBetween(Window.unboundedPreceding, 0))).drop("appeared"))
+
+
 def preview_chunks(chunks: DataFrame, n: int = 5, width: int = 100) -> DataFrame:
     """The first ``n`` chunks by (parent_id, integer chunk_index), with a ``width`` preview."""
     order = [F.col("parent_id"), F.col("chunk_index").cast("int")]

@@ -147,3 +147,37 @@ def company_dossier(calls: DataFrame, companies: DataFrame, officers: DataFrame,
                    z("filings").alias("filings"), "latest_filing_date",
                    F.when(~found, F.lit(NOT_FOUND)).alias("error"))
     return out.unionByName(_failed(calls), allowMissingColumns=True)
+
+
+def officers_in_office(officers: DataFrame) -> DataFrame:
+    """Number of appointments in office per company over time, as the longest periods with the same number.
+
+    Each appointment adds one on its first day and takes one off on the day it ends. Days are added up
+    before they are put in order, so a company never has more rows to sort than there are days.
+    """
+    counted = officers.dropDuplicates(["officer_id"]).where(
+        F.col("appointed_on").isNotNull() & (F.col("resigned_on").isNull() | (F.col("resigned_on") > F.col("appointed_on"))))
+    steps = (counted.select("company_number", F.explode(F.array(
+                F.struct(F.col("appointed_on").alias("day"), F.lit(1).alias("step")),
+                F.struct(F.col("resigned_on").alias("day"), F.lit(-1).alias("step")))).alias("e"))
+             .where("e.day IS NOT NULL").groupBy("company_number", F.col("e.day").alias("valid_from"))
+             .agg(F.sum("e.step").alias("step")).where("step != 0"))
+    days = Window.partitionBy("company_number").orderBy("valid_from")
+    return steps.select("company_number", "valid_from", F.lead("valid_from").over(days).alias("valid_to"),
+                        F.sum("step").over(days).alias("officers"))
+
+
+def filing_totals(filings: DataFrame) -> DataFrame:
+    """Filings and companies for every choice of category, type and year, named in ``grouped_by``.
+
+    Filings are first counted per company and finest group, so the subtotals start from far fewer rows.
+    """
+    columns = ["category", "filing_type", "year"]
+    counted = (filings.dropDuplicates(["filing_id"]).withColumn("year", F.year("filing_date"))
+               .groupBy(*columns, "company_number").agg(F.count(F.lit(1)).alias("n")))
+    totals = [F.coalesce(F.sum("n"), F.lit(0)).alias("filings"), F.count_distinct("company_number").alias("companies")]
+    choices = [[c for i, c in enumerate(columns) if chosen >> i & 1] for chosen in range(1, 8)]
+    names = F.concat_ws(",", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in columns])
+    subtotals = counted.groupingSets(choices, *columns).agg(names.alias("grouped_by"), *totals)
+    grand = counted.agg(*totals).withColumn("grouped_by", F.lit(""))  # there even without any filing
+    return subtotals.unionByName(grand, allowMissingColumns=True).select("grouped_by", *columns, "filings", "companies")

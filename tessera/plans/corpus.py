@@ -9,11 +9,13 @@ lost executor costs a re-read rather than a recomputation.
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators.articles import (article_stats, articles_from_dump, page_filter_report)
+from tessera.operators.articles import (article_stats, articles_from_dump, contributor_sketches, merged_contributors,
+                                        page_filter_report)
 from tessera.operators.changes import (apply_cleaned_changes, change_summary, clean_changes,
                                        cleaning_stats, compare_cleaned, non_empty_articles,
                                        sample_changes, top_markup_removed)
@@ -84,6 +86,19 @@ def articles_stats_per_snapshot(spark: SparkSession, tables_dir: str) -> DataFra
     return article_stats(arts, group_by=("snapshot",))
 
 
+def contributors_across_snapshots(spark: SparkSession, tables_dir: str, sets: list[list[int]] | None = None) -> DataFrame:
+    """Estimated distinct contributors over sets of dump snapshots, by default over all sets there are.
+
+    Each snapshot is read once and leaves a summary of a few kilobytes, which answers every later question.
+    """
+    store = f"{work_dir(spark, 'contributors')}/sketches"
+    for snapshot in DUMP_SNAPSHOTS:
+        articles = articles_from_dump(dump_pages(spark, tables_dir).where(F.col("snapshot") == snapshot), keep=("snapshot",))
+        contributor_sketches(articles).write.mode("append").parquet(store)
+    sets = sets or [list(chosen) for n in range(len(DUMP_SNAPSHOTS)) for chosen in combinations(DUMP_SNAPSHOTS, n + 1)]
+    return merged_contributors(spark.read.parquet(store), spark.createDataFrame([(s,) for s in sets], "snapshots array<int>"))
+
+
 def article_link_rank(spark: SparkSession, tables_dir: str, snapshot: int = 3) -> DataFrame:
     """Every article of a dump ranked by the links between articles, redirects followed."""
     pages = dump_pages(spark, tables_dir).where(F.col("snapshot") == snapshot)

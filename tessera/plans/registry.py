@@ -55,6 +55,16 @@ def company_dossier(spark: SparkSession, tables_dir: str) -> DataFrame:
                              read_table(spark, tables_dir, "company_filings"))
 
 
+def officers_in_office_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many officers each company had in office at any time."""
+    return R.officers_in_office(read_table(spark, tables_dir, "company_officers"))
+
+
+def filing_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Filings of all companies by category, type and year, with every subtotal."""
+    return R.filing_totals(read_table(spark, tables_dir, "company_filings"))
+
+
 def _landed(spark: SparkSession, tables_dir: str, tool: str) -> DataFrame:
     calls = read_table(spark, tables_dir, "tool_calls").dropDuplicates(["call_id"])
     return calls.where((F.col("tool") == tool) & F.col("response").isNotNull())

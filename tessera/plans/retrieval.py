@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.hashing import DEFAULT_DIM, hashed_embedding
+from tessera.functions.markup import strip_markup
 from tessera.operators.changes import apply_cleaned_changes, non_empty_articles
-from tessera.operators.chunks import chunk_articles, chunk_id, explode_chunks, preview_chunks
+from tessera.operators.chunks import chunk_articles, chunk_id, chunk_lifetimes, explode_chunks, preview_chunks
 from tessera.operators.merge import changes_between, distinct_changes
 from tessera.operators.vectors import (build_index, calibrate_nprobe, cell_probe_top_k, exact_top_k, index_status,
                                        kmeans_cells, sync_index, valid_vectors)
 from tessera.operators.tools import calls_of, str_arg, validate_calls
-from tessera.plans.corpus import cleaned_articles, distinct_page_changes
+from tessera.plans.corpus import article_version_history, cleaned_articles, distinct_page_changes
 from tessera.schemas import CHUNK_COLUMNS, CHUNK_DDL, CLEANED_DDL
 from tessera.session import materialize, work_dir
 from tessera.sources.landed import read_table
@@ -60,6 +61,23 @@ def chunk_preview(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame
     return preview_chunks(chunks_of_feed(spark, tables_dir), n)
 
 
+def edit_stable_chunks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current chunks of every article, cut so that an edit changes few of them, with the commit each dates from.
+
+    Only versions in the feed are chunked, so an article is cut again when a commit changed it. What each
+    commit adds and removes is written to a table below the work folder, for an index to follow.
+    """
+    versions = article_version_history(spark, tables_dir).withColumn("text_cleaned", strip_markup(F.col("text")))
+    chunks = materialize(chunk_lifetimes(versions))
+    added = chunks.where("since_version = valid_from_version").select(
+        F.col("valid_from_version").alias("commit_version"), F.lit("add").alias("change"), "chunk_id", "page_id")
+    removed = chunks.where("removed").select(
+        F.col("valid_to_version").alias("commit_version"), F.lit("remove").alias("change"), "chunk_id", "page_id")
+    write_version(added.unionByName(removed), f"{work_dir(spark, 'stable-chunks')}/chunk_id_changes")
+    return chunks.where("valid_to_version IS NULL").select(
+        "chunk_id", F.col("page_id").alias("parent_id"), "chunk_index", "chunk_text", "since_version")
+
+
 def chunk_change_feed(spark: SparkSession, tables_dir: str, old_version: int = 11) -> DataFrame:
     """Chunk change rows between the chunking of the feed up to ``old_version`` and of all of it."""
     old = chunks_of_feed(spark, tables_dir, old_version)
