@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -191,6 +192,19 @@ def test_disguised_words_are_restored(spark):
         assert toxicity.restore(written, letters) == "idiot"
 
 
+def test_very_long_words_are_restored_in_time_that_grows_with_their_length(spark):
+    corpus = spark.createDataFrame([("the idiot met a loser and a moron in the idiot town",)] * 5, "text string")
+    letters = toxicity.letter_model(corpus).tolist()
+    piece = "theidi0tmetal0serandam0ron"
+    assert toxicity.restore(piece * 400, letters) == piece.replace("0", "o") * 400
+    seconds = []
+    for n in (4_000, 40_000):
+        start = time.perf_counter()
+        toxicity.restore(piece * n, letters)
+        seconds.append(time.perf_counter() - start)
+    assert seconds[1] < 25 * seconds[0]
+
+
 def test_quoted_and_doubled_disguises_are_read(spark):
     corpus = spark.createDataFrame([("the idiot met a loser and a moron in the idiot town",)] * 5, "text string")
     reader = toxicity.Reader(toxicity.letter_model(corpus), {}, set)
