@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.markup import strip_markup
 from tessera.functions.text import code_point_prefix
+from tessera.functions.words import word_changes
 from tessera.operators.merge import DELETE, INSERT, POST, PRE, apply_changes, last_change_per_key
 from tessera.schemas import CLEANED_COLUMNS
 
@@ -119,3 +120,16 @@ __all__ = [
     "clean_changes", "cleaned_upserts", "cleaning_stats", "compare_cleaned", "non_empty_articles",
     "sample_changes", "top_markup_removed",
 ]
+
+
+def updated_words(changes: DataFrame) -> DataFrame:
+    """Which words each update removed and added, per ``page_id`` and ``_commit_version``.
+
+    An update is a commit with both images of a page; images landed twice count once.
+    """
+    text = F.coalesce("text", F.lit(""))
+    images = changes.where(F.col("_change_type").isin(PRE, POST)).groupBy("page_id", "_commit_version").agg(
+        F.max(F.when(F.col("_change_type") == PRE, text)).alias("before"), F.max(F.when(F.col("_change_type") == POST, text)).alias("after"))
+    return (images.where(F.col("before").isNotNull() & F.col("after").isNotNull())
+            .withColumn("words", word_changes(strip_markup(F.col("before")), strip_markup(F.col("after"))))
+            .select("page_id", "_commit_version", "words.*"))

@@ -18,7 +18,7 @@ from tessera.operators.articles import (article_stats, articles_from_dump, contr
                                         page_filter_report)
 from tessera.operators.changes import (apply_cleaned_changes, change_summary, clean_changes,
                                        cleaning_stats, compare_cleaned, non_empty_articles,
-                                       sample_changes, top_markup_removed)
+                                       sample_changes, top_markup_removed, updated_words)
 from tessera.operators.links import article_links, link_rank
 from tessera.operators.merge import (INSERT, POST, apply_changes, changes_of, distinct_changes,
                                      merge_join, state_of, version_history)
@@ -269,6 +269,11 @@ def article_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return version_history(page_changes(spark, tables_dir), ARTICLE_COLUMNS)
 
 
+def article_word_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The words that every article update in the feed removed and added."""
+    return updated_words(page_changes(spark, tables_dir))
+
+
 def cleaned_articles(spark: SparkSession, tables_dir: str, max_version: int | None = None) -> DataFrame:
     """The cleaned article table the feed describes, built in one batch.
 

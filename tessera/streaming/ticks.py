@@ -36,8 +36,11 @@ def rebuild_days(spark: SparkSession, store_path: str, bars_path: str, days: lis
 
 
 def maintain_minute_bars(spark: SparkSession, landing_path: str, store_path: str, bars_path: str,
-                         checkpoint: str) -> int:
-    """Run the bar stream until caught up (``availableNow``); return ticks seen this run."""
+                         checkpoint: str, rebuild=rebuild_days) -> int:
+    """Run the bar stream until caught up (``availableNow``); return ticks seen this run.
+
+    ``rebuild(spark, store_path, bars_path, days)`` makes what is derived from the ticks of the touched days.
+    """
     seen = []
 
     def _batch(batch: DataFrame, batch_id: int) -> None:
@@ -47,7 +50,7 @@ def maintain_minute_bars(spark: SparkSession, landing_path: str, store_path: str
             valid.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(store_path)
             # the touched days of one micro-batch: a short list bounded by the batch's time span
             days = [r[0] for r in valid.select("day").distinct().collect()]
-            rebuild_days(spark, store_path, bars_path, days)
+            rebuild(spark, store_path, bars_path, days)
             seen.append(valid.count())
         finally:
             valid.unpersist()
