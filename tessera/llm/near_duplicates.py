@@ -187,10 +187,11 @@ def _confirmed(families: DataFrame, docs: DataFrame, width: int, percent: int) -
         def made(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             memo = Memo(xxhash.xxh3_64_digest)
             for batch in batches:
-                yield batch.drop(columns="text").assign(set=[shingles(t, width, memo).tobytes() for t in batch["text"]])
+                batch["text"] = [shingles(t, width, memo).tobytes() for t in batch["text"]]
+                yield batch.rename(columns={"text": "set"})
 
         kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema)
-        return rows.join(texts, "id").mapInPandas(made, f"{kinds}, set binary")
+        return rows.mapInPandas(made, f"{kinds.replace('text binary', 'set binary')}")
 
     def sets_of(tile: pd.DataFrame) -> list[np.ndarray]:
         return [np.frombuffer(s, dtype=np.uint64) for s in tile["set"]]
@@ -204,7 +205,8 @@ def _confirmed(families: DataFrame, docs: DataFrame, width: int, percent: int) -
         return pd.concat(found)
 
     blocks = F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("n") / BLOCK_SHINGLES)).cast("int")
-    members = stored(families.join(families.groupBy("family").agg(blocks.alias("blocks")), "family"), "families")
+    # texts are looked up among all documents once, and stored for the second comparison of large families
+    members = stored(families.join(families.groupBy("family").agg(blocks.alias("blocks")), "family").join(texts, "id"), "families")
     batches = members.count() // BLOCK + 1
     last = F.col("blocks") - 1
     own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
@@ -217,6 +219,7 @@ def _confirmed(families: DataFrame, docs: DataFrame, width: int, percent: int) -
     large = members.where("blocks > 1").select("id", "n", "family")
     if large.isEmpty():
         return links
+    texts = members.where("blocks > 1").select("id", "text").dropDuplicates(["id"])
     groups = components(links).withColumnRenamed("node", "id")
     large = (large.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
              .withColumn("stray", F.col("component") != F.col("family")))
@@ -227,7 +230,7 @@ def _confirmed(families: DataFrame, docs: DataFrame, width: int, percent: int) -
         return _group_links(group[a], group[b])
 
     strays = _strays_meet_all(large, "family", blocks).select("id", "family", "i", "j", "left", "component")
-    return links.union(with_sets(strays).groupBy("family", "i", "j").applyInPandas(met, "a bigint, b bigint"))
+    return links.union(with_sets(strays.join(texts, "id")).groupBy("family", "i", "j").applyInPandas(met, "a bigint, b bigint"))
 
 
 def _across_groups(keys: DataFrame, groups: DataFrame, classes: DataFrame) -> DataFrame:
