@@ -205,8 +205,9 @@ def _confirmed(families: DataFrame, docs: DataFrame, width: int, percent: int) -
         return pd.concat(found)
 
     blocks = F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("n") / BLOCK_SHINGLES)).cast("int")
-    # texts are looked up among all documents once, and stored for the second comparison of large families
-    members = stored(families.join(families.groupBy("family").agg(blocks.alias("blocks")), "family").join(texts, "id"), "families")
+    # stored first, so that Spark knows its size and need not shuffle all texts for a few near copies
+    wanted = stored(families.join(families.groupBy("family").agg(blocks.alias("blocks")), "family"), "families")
+    members = stored(wanted.join(texts, "id"), "family-texts")  # large families are compared twice
     batches = members.count() // BLOCK + 1
     last = F.col("blocks") - 1
     own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
