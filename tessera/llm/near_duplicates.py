@@ -276,7 +276,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     classes = stored(some.groupBy("print").agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("n"),
                                                F.first("signature").alias("signature")), "classes")
     keys = _keys(classes)
-    shared = (keys.groupBy("key").agg(F.count("*").alias("rows"), F.min_by("id", F.xxhash64("id")).alias("first"))
+    shared = (keys.groupBy("key").agg(F.count("*").alias("rows"), F.min("id").alias("first"))
               .where("rows > 1").select("key", "first"))
     keys = stored(keys.join(shared, "key"), "shared-keys")  # most keys have one member and go here
     first = (keys.where("id != first").select(F.greatest("id", "first").alias("a"), F.least("id", "first").alias("b")).distinct())
