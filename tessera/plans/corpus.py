@@ -30,7 +30,7 @@ from tessera.sources.feed import append_changes, ensure_feed, read_changes
 from tessera.sources.jsonl import read_jsonl, write_jsonl
 from tessera.sources.landed import read_table
 from tessera.sources.tables import (ensure_table, inspect_table, overwrite_table, read_version,
-                                    table_versions, write_version)
+                                    same_rows, table_versions, write_version)
 from tessera.streaming.feed import deliver_changes, maintain_cleaned, read_delivered
 
 DUMP_SNAPSHOTS = (1, 2, 3)
@@ -123,15 +123,20 @@ def refresh_articles_latest(spark: SparkSession, pages: DataFrame, work: str,
 
     Per snapshot: the source is staged once, the merge join is written once, and from it the
     change rows are appended to the feed as commit version ``s`` and the merged state is written
-    as the table's next complete version.
+    as the table's next complete version. A refresh can be run again in the same work folder after
+    a crash, but raises ``ValueError`` if a snapshot has changed since it was staged there.
     """
     table, feed = f"{work}/articles_latest", f"{work}/articles_feed"
     ensure_table(spark, table, ARTICLE_DDL)
     ensure_feed(spark, feed, CHANGE_DDL)
     for s in snapshots:
         staged_path = f"{work}/staging/source_{s}"
-        write_version(snapshot_articles(pages, s), staged_path, 1)
+        articles, again = snapshot_articles(pages, s), bool(table_versions(spark, staged_path))
+        if not again:
+            write_version(articles, staged_path, 1)
         source = read_version(spark, staged_path, 1)
+        if again and not same_rows(source, articles):
+            raise ValueError(f"snapshot {s} has changed since it was staged in {staged_path}")
         target = read_version(spark, table)
         joined_path = f"{work}/staging/merge_{s}"
         write_version(merge_join(target, source, "page_id", "revision_id"), joined_path, 1)

@@ -2,7 +2,8 @@
 
 Each commit version is written whole beside the feed and then moved into it as one folder, so its
 rows become visible together and a job that stops half-way leaves nothing that readers see. A
-version that the feed already has stays as it is, so a job can be run again after a crash.
+version that the feed already has stays as it is, so a job can be run again after a crash; other
+rows under the same version are an error.
 """
 
 from __future__ import annotations
@@ -13,11 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.schemas import CHANGE_COLUMNS, CHANGE_DDL
-from tessera.sources.tables import filesystem, path_exists
+from tessera.sources.tables import filesystem, path_exists, same_rows
 
 
 def append_changes(changes: DataFrame, feed_path: str) -> None:
-    """Add change rows (one or more whole versions) to the feed."""
+    """Add change rows (one or more whole versions) to the feed.
+
+    Raises ``ValueError`` if the feed has one of the versions with other rows; commit times may differ.
+    """
     spark = changes.sparkSession
     staged = f"{feed_path}/_staged/{uuid.uuid4().hex}"  # readers skip names that begin with _
     changes.select(*CHANGE_COLUMNS).write.partitionBy("_commit_version").parquet(staged)
@@ -25,7 +29,13 @@ def append_changes(changes: DataFrame, feed_path: str) -> None:
     for status in fs.listStatus(folder):
         version = status.getPath()
         target = filesystem(spark, f"{feed_path}/{version.getName()}")[1]
-        if status.isDirectory() and not fs.exists(target) and not fs.rename(version, target) and not fs.exists(target):
+        if not status.isDirectory():
+            continue
+        if fs.exists(target):
+            kept, new = (spark.read.parquet(p.toString()).drop("_commit_timestamp") for p in (target, version))
+            if not same_rows(kept, new):
+                raise ValueError(f"the change feed already has {version.getName()} with other rows")
+        elif not fs.rename(version, target) and not fs.exists(target):
             raise OSError(f"could not move {version} into the change feed")
 
 

@@ -88,6 +88,21 @@ def overwrite_table(df: DataFrame, table_path: str) -> int:
     return write_version(df, table_path)
 
 
+def same_rows(one: DataFrame, other: DataFrame) -> bool:
+    """Whether two tables with the same columns hold the same rows, each as often, in any order.
+
+    Compares counts and sums of row hashes, so nothing is shuffled but one row per task.
+    """
+    from pyspark.sql import functions as F
+
+    def summary(df: DataFrame):
+        columns = sorted(one.columns)
+        row = F.xxhash64(*columns, *[F.col(c).isNull() for c in columns])  # a hash alone skips nulls
+        return df.agg(F.count("*"), F.sum(row.cast("decimal(38,0)"))).first()
+
+    return summary(one) == summary(other)
+
+
 def inspect_table(df: DataFrame, order_by: str | list[str], n: int = 10,
                   show_schema: bool = True) -> DataFrame:
     """Row count plus the first ``n`` rows in a total order, as checked after every load and merge.

@@ -1,6 +1,10 @@
+import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators.merge import apply_changes, merge_outcomes, merge_snapshot, snapshot_changes
+from tessera.plans.corpus import dump_pages, refresh_articles_latest
+from tessera.sources.feed import read_changes
+from tessera.sources.tables import read_version, same_rows
 
 DDL = "page_id bigint, title string, revision_id bigint"
 
@@ -45,3 +49,21 @@ def test_apply_changes_last_change_wins(spark):
     ], cdd)
     empty = spark.createDataFrame([], DDL)
     assert _rows(apply_changes(empty, changes)) == [(1, "upd", 2), (3, "back", 2)]
+
+
+def test_same_rows_sees_repeats_and_moved_nulls(spark):
+    one = spark.createDataFrame([(1, None), (None, 2), (3, 3)], "a int, b int")
+    assert same_rows(one, one.orderBy("a").select("b", "a"))
+    assert not same_rows(one, one.union(one.limit(1)))
+    assert not same_rows(one, spark.createDataFrame([(1, None), (2, None), (3, 3)], "a int, b int"))
+    assert same_rows(one.limit(0), one.limit(0))
+
+
+def test_refresh_runs_again_but_not_over_a_changed_snapshot(spark, data_dir, scratch):
+    pages = dump_pages(spark, f"{data_dir}/sf0.001")
+    table, feed = refresh_articles_latest(spark, pages, scratch, (1, 2))
+    state, changes = read_version(spark, table).collect(), read_changes(spark, feed).count()
+    refresh_articles_latest(spark, pages, scratch, (1, 2))
+    assert sorted(state) == sorted(read_version(spark, table).collect()) and read_changes(spark, feed).count() == changes
+    with pytest.raises(ValueError, match="snapshot 2 has changed"):
+        refresh_articles_latest(spark, pages.where("snapshot = 1 or id % 2 = 1"), scratch, (1, 2))

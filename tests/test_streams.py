@@ -51,3 +51,13 @@ def test_a_feed_version_lands_whole_and_once(spark, scratch):
     assert read_changes(spark, path).count() == feed.where("_commit_version <= 2").count()
     append_changes(feed, path)  # run again after the crash
     assert read_changes(spark, path).count() == feed.count()
+
+
+def test_a_feed_version_cannot_change(spark, scratch):
+    feed = _feed(spark).distinct()
+    path = f"{scratch}/feed"
+    append_changes(feed, path)
+    append_changes(feed.withColumn("_commit_timestamp", F.current_timestamp()), path)  # a later run of the same commit
+    assert read_changes(spark, path).count() == feed.count()
+    with pytest.raises(ValueError, match="_commit_version=2 with other rows"):
+        append_changes(feed.withColumn("title", F.when(F.col("_commit_version") == 2, "other").otherwise(F.col("title"))), path)
