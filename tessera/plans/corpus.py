@@ -25,6 +25,7 @@ from tessera.operators.merge import (INSERT, POST, apply_changes, changes_of, di
 from tessera.schemas import (ARTICLE_COLUMNS, ARTICLE_DDL, CHANGE_COLUMNS, CHANGE_DDL,
                              CLEANED_DDL, DUMP_PAGE_DDL)
 from tessera.session import work_dir
+from tessera.functions.infobox import infoboxes
 from tessera.functions.markup import strip_markup
 from tessera.sources.feed import append_changes, ensure_feed, read_changes
 from tessera.sources.jsonl import read_jsonl, write_jsonl
@@ -108,6 +109,11 @@ def article_link_rank(spark: SparkSession, tables_dir: str, snapshot: int = 3) -
     return link_rank(articles, article_links(articles, redirects))
 
 
+def article_infobox_facts(spark: SparkSession, tables_dir: str, snapshot: int = 3) -> DataFrame:
+    """One row per fact in the infoboxes of a dump's articles, before cleaning removes them."""
+    return dump_ingest(spark, tables_dir, snapshot).select("page_id", "title", F.inline(infoboxes(F.col("text"))))
+
+
 def articles_jsonl_staging(spark: SparkSession, tables_dir: str, snapshot: int = 3) -> DataFrame:
     """Round trip of the snapshot's articles through bounded JSON-lines files."""
     staging = f"{work_dir(spark, 'articles_jsonl')}/staging"

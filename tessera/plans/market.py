@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import market as M
-from tessera.operators import returns
+from tessera.operators import correlations, returns
 from tessera.operators.tools import calls_of, validate_calls
 from tessera.session import work_dir
 from tessera.session import materialize
@@ -89,6 +89,11 @@ def total_return_history(spark: SparkSession, tables_dir: str) -> DataFrame:
                                  read_table(spark, tables_dir, "dividend_payments"))
 
 
+def return_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the daily returns of every two traded symbols move together."""
+    return correlations.return_correlations(_stored_daily_bars(spark, tables_dir))
+
+
 def fundamentals_screen(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Growth, margin, debt and cash yield of every quoted symbol."""
     return returns.fundamentals(read_table(spark, tables_dir, "stock_quotes"),

@@ -492,9 +492,22 @@ SELECT page_id, title, revision_id, timestamp, contributor_id, contributor_name,
 FROM n WHERE _change_type <> 'delete'
 """
 
+RETURN_CORRELATIONS = f"""
+WITH b AS ({DAILY_BARS_ALL_SYMBOLS}),
+s AS (SELECT DISTINCT symbol FROM b),
+c AS (SELECT x.symbol AS a, y.symbol AS b, x.close / lag(x.close) OVER w - 1 AS ra, y.close / lag(y.close) OVER w - 1 AS rb
+      FROM b x JOIN b y ON x.bar_start = y.bar_start AND x.symbol < y.symbol
+      WINDOW w AS (PARTITION BY x.symbol, y.symbol ORDER BY x.bar_start)),
+r AS (SELECT a, b, count(ra) AS n, CASE WHEN min(ra) < max(ra) AND min(rb) < max(rb) THEN corr(ra, rb) END AS found
+      FROM c WHERE ra IS NOT NULL GROUP BY a, b)
+SELECT x.symbol AS symbol_a, y.symbol AS symbol_b, coalesce(n, 0) AS return_days, found AS correlation
+FROM s x JOIN s y ON x.symbol < y.symbol LEFT JOIN r ON r.a = x.symbol AND r.b = y.symbol
+"""
+
 ALL |= {
     "rating_price_moves": RATING_PRICE_MOVES,
     "total_return_history": TOTAL_RETURN_HISTORY,
     "fundamentals_screen": FUNDAMENTALS_SCREEN,
     "article_version_history": ARTICLE_VERSION_HISTORY,
+    "return_correlations": RETURN_CORRELATIONS,
 }

@@ -35,6 +35,7 @@ JOBS = {
     "filing_history_page": registry.filing_history_page,
     "rating_price_moves": market.rating_price_moves,
     "total_return_history": market.total_return_history,
+    "return_correlations": market.return_correlations,
     "fundamentals_screen": market.fundamentals_screen,
     "article_version_history": corpus.article_version_history,
 }
