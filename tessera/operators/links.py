@@ -1,11 +1,12 @@
-"""Links between articles, and how important they make each article (PageRank)."""
+"""Links between articles, how important they make each article (PageRank), and links that are missing."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.text import WHITESPACE_RUN
+from tessera.functions.markup import strip_markup
+from tessera.functions.text import WHITESPACE_RUN, tokens
 from tessera.session import materialize
 
 # A link without brackets inside it; what is linked ends at the first '|' or '#'.
@@ -73,3 +74,30 @@ def link_rank(articles: DataFrame, links: DataFrame, damping: float = 0.85, tole
                                  F.coalesce("links_in", none).alias("links_in"), F.coalesce("value", F.lit(1.0)).alias("value")))
     total = ranked.agg(F.sum("value")).first()[0]
     return ranked.withColumn("rank", F.col("value") / F.lit(total)).drop("value")
+
+
+def missing_links(articles: DataFrame, links: DataFrame) -> DataFrame:
+    """Articles that name another article's title in their cleaned text without linking to it.
+
+    ``articles`` has ``page_id``, ``title`` and ``text``, ``links`` the ``source`` and ``target`` ids of existing
+    links. Titles and texts are compared word by word, without case or punctuation. Of articles with
+    equal titles only the one with the lowest id is suggested. ``mentions`` counts the places where the title starts,
+    also inside longer titles.
+
+    Texts are cut into phrases of the lengths that titles have, so an equality join finds all titles at once.
+    """
+    named = (articles.groupBy(title_key(F.col("title")).alias("key")).agg(F.min_by(F.struct("page_id", "title"), "page_id").alias("page"))
+             .select(F.col("page.page_id").alias("target_page_id"), F.col("page.title").alias("target_title"),
+                     tokens(F.col("page.title")).alias("words")).where(F.size("words") > 0))
+    named = materialize(named.select("target_page_id", "target_title", F.size("words").alias("length"), F.array_join("words", " ").alias("phrase")))
+    lengths = [r.length for r in named.select("length").distinct().collect()]  # no more than a title has letters
+    phrases = F.transform(F.sequence(F.lit(1), F.size("words") - F.col("length") + 1),
+                          lambda at: F.array_join(F.slice("words", at, F.col("length")), " "))
+    spoken = (articles.select("page_id", tokens(strip_markup(F.col("text"))).alias("words"))
+              .select("page_id", "words", F.explode(F.array(*map(F.lit, lengths)).cast("array<int>")).alias("length"))
+              .where(F.size("words") >= F.col("length")).select("page_id", F.explode(phrases).alias("phrase")))
+    found = (spoken.join(named.select("phrase", "target_page_id"), "phrase").where("page_id != target_page_id")
+             .groupBy("page_id", "target_page_id").agg(F.count("*").alias("mentions"))
+             .join(links.select(F.col("source").alias("page_id"), F.col("target").alias("target_page_id")), ["page_id", "target_page_id"], "left_anti"))
+    return (found.join(articles.select("page_id", "title"), "page_id").join(named.select("target_page_id", "target_title"), "target_page_id")
+            .select("page_id", "title", "target_page_id", "target_title", "mentions"))

@@ -19,7 +19,7 @@ from tessera.operators.articles import (article_stats, articles_from_dump, contr
 from tessera.operators.changes import (apply_cleaned_changes, change_summary, clean_changes,
                                        cleaning_stats, compare_cleaned, non_empty_articles,
                                        sample_changes, top_markup_removed, updated_words)
-from tessera.operators.links import article_links, link_rank
+from tessera.operators.links import article_links, link_rank, missing_links
 from tessera.operators.merge import (INSERT, POST, apply_changes, changes_of, distinct_changes,
                                      merge_join, state_of, version_history)
 from tessera.schemas import (ARTICLE_COLUMNS, ARTICLE_DDL, CHANGE_COLUMNS, CHANGE_DDL,
@@ -100,13 +100,23 @@ def contributors_across_snapshots(spark: SparkSession, tables_dir: str, sets: li
     return merged_contributors(spark.read.parquet(store), spark.createDataFrame([(s,) for s in sets], "snapshots array<int>"))
 
 
-def article_link_rank(spark: SparkSession, tables_dir: str, snapshot: int = 3) -> DataFrame:
-    """Every article of a dump ranked by the links between articles, redirects followed."""
+def linked_articles(spark: SparkSession, tables_dir: str, snapshot: int = 3) -> tuple[DataFrame, DataFrame]:
+    """A dump's articles, and the links between them with redirects followed."""
     pages = dump_pages(spark, tables_dir).where(F.col("snapshot") == snapshot)
     articles = dump_ingest(spark, tables_dir, snapshot)
     redirects = pages.where((F.col("ns") == 0) & F.col("redirect._title").isNotNull()).select(
         F.col("id").alias("page_id"), "title", F.col("redirect._title").alias("target_title"))
-    return link_rank(articles, article_links(articles, redirects))
+    return articles, article_links(articles, redirects)
+
+
+def article_link_rank(spark: SparkSession, tables_dir: str, snapshot: int = 3) -> DataFrame:
+    """Every article of a dump ranked by the links between articles, redirects followed."""
+    return link_rank(*linked_articles(spark, tables_dir, snapshot))
+
+
+def missing_link_suggestions(spark: SparkSession, tables_dir: str, snapshot: int = 3) -> DataFrame:
+    """Places where a dump's articles name another article without linking to it."""
+    return missing_links(*linked_articles(spark, tables_dir, snapshot))
 
 
 def article_infobox_facts(spark: SparkSession, tables_dir: str, snapshot: int = 3) -> DataFrame:
