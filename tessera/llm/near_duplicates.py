@@ -130,6 +130,10 @@ def _close(pairs: DataFrame, classes: DataFrame) -> DataFrame:
         x, y = (np.frombuffer(b"".join(s), dtype=np.uint16).reshape(len(s), -1) for s in (a, b))
         return pd.Series(_differing(x, y) <= FARTHEST)
 
+    # stored first, so that Spark knows how few they are and need not shuffle all signatures, twice at that
+    pairs = stored(pairs, "pairs")
+    paired = pairs.select(F.col("a").alias("id")).union(pairs.select("b"))
+    classes = stored(classes.select("id", "n", "signature").join(paired, "id", "left_semi"), "paired-classes")
     one = classes.select(F.col("id").alias("a"), F.col("n").alias("na"), F.col("signature").alias("sa"))
     other = classes.select(F.col("id").alias("b"), F.col("n").alias("nb"), F.col("signature").alias("sb"))
     return pairs.join(one, "a").join(other, "b").where(near("sa", "sb")).select("a", "b")
@@ -247,7 +251,7 @@ def _across_groups(keys: DataFrame, groups: DataFrame, classes: DataFrame) -> Da
         "key", F.col("id").alias("b"), F.col("component").alias("cb"))
     pairs = one.join(other, "key").where("a > b and ca != cb").select("a", "b").distinct()
     many = many.select("key", "id", "component", (F.col("component") != F.col("main")).alias("stray"))
-    met = _strays_meet_all(many, "key", F.ceil(F.count("*") / BLOCK).cast("int")).join(classes.select("id", "signature"), "id")
+    met = stored(_strays_meet_all(many, "key", F.ceil(F.count("*") / BLOCK).cast("int")), "strays").join(classes.select("id", "signature"), "id")
 
     def compared(tile: pd.DataFrame) -> pd.DataFrame:
         s = np.frombuffer(b"".join(tile["signature"]), dtype=np.uint16).reshape(len(tile), -1)
