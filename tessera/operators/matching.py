@@ -2,8 +2,9 @@
 
 If two names differ by at most two inserted, deleted or replaced letters, deleting at most two letters
 from each can make them equal. So every name is listed under all forms with up to two letters
-deleted, and an equality join on those forms finds every pair that can match. Names with an exact
-match are answered first and never listed.
+deleted, and an equality join on those forms finds every pair that can match. Most errors are a single
+letter, and one deletion gives far fewer forms than two. So exact matches are answered first, then names
+one letter away, and only what is left is listed with two letters deleted.
 """
 
 from __future__ import annotations
@@ -11,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.session import materialize
+
 FARTHEST = 2
 #: Only so many letters at each end of a name are listed. An edit costs one deletion at most wherever it
 #: falls, so nothing is missed, and a very long name has no more forms than one of twice this length.
@@ -23,17 +26,33 @@ def comparable_name(name: Column) -> Column:
     return F.regexp_replace(words, "(^| )(limited|ltd|plc|llp|cic)$", "")
 
 
-def shortened_forms(name: Column, ends: int = ENDS) -> Column:
-    """Hashes of ``name`` (not empty) with no, one and two letters deleted."""
+def shortened_forms(name: Column, ends: int = ENDS, letters: int = FARTHEST) -> Column:
+    """Hashes of ``name`` (not empty) with no, one and (if ``letters`` is 2) two letters deleted."""
     length = F.char_length(name)
     s = F.when(length > 2 * ends, F.concat(F.substr(name, F.lit(1), F.lit(ends)), F.substr(name, length - ends + 1))).otherwise(name)
     last = F.least(length, F.lit(2 * ends))
     # deleting letters i and j; where j = i, only one goes
-    fewer = F.transform(F.sequence(F.lit(1), last), lambda i: F.transform(F.sequence(i, last), lambda j: F.xxhash64(F.concat(
+    fewer = F.transform(F.sequence(F.lit(1), last), lambda i: F.transform(F.sequence(i, last if letters > 1 else i), lambda j: F.xxhash64(F.concat(
         F.substr(s, F.lit(1), i - 1), F.substr(s, i + 1, F.greatest(j - i - 1, F.lit(0))), F.substr(s, j + 1)))))
     return F.array_distinct(F.array_append(F.flatten(fewer), F.xxhash64(s)))
 
 
+def _nearest_within(letters: int, forms: DataFrame, registered: DataFrame) -> DataFrame:
+    """``form``, ``company_number`` and ``distance`` of the nearest company at most ``letters`` edits away."""
+
+    def listed(rows: DataFrame, name: str, keep: str) -> DataFrame:
+        return rows.select(keep, F.explode(shortened_forms(F.col(name), letters=letters)).alias("key"))
+
+    # A name has up to hundreds of forms, which Spark's size estimates leave out: these tables are never broadcast.
+    pairs = (listed(forms, "form", "form").hint("merge")
+             .join(listed(registered, "registered", "company_number").hint("merge"), "key")
+             .select("form", "company_number").distinct())
+    return (pairs.join(registered, "company_number")
+            .select("form", "company_number", F.levenshtein("form", "registered", letters).alias("distance")).where("distance >= 0")
+            .groupBy("form").agg(F.min(F.struct("distance", "company_number")).alias("best"))
+            .select("form", "best.company_number", "best.distance"))
+
+
 def match_register(counterparties: DataFrame, companies: DataFrame) -> DataFrame:
     """The registered company whose name is nearest to each counterparty's, within two letters.
 
@@ -45,17 +64,15 @@ def match_register(counterparties: DataFrame, companies: DataFrame) -> DataFrame
     form = comparable_name(F.col("counterparty_name"))
     asked = counterparties.select("counterparty_id", "counterparty_name", form.alias("form"))
     wanted = asked.where("form != ''").select("form").distinct()
-    registered = (companies.select("company_number", comparable_name(F.col("title")).alias("registered")).where("registered != ''")
-                  .groupBy("registered").agg(F.min("company_number").alias("company_number")))
+    registered = materialize(
+        companies.select("company_number", comparable_name(F.col("title")).alias("registered")).where("registered != ''")
+        .groupBy("registered").agg(F.min("company_number").alias("company_number")))
     same = wanted.join(registered, F.col("form") == F.col("registered")).select("form", "company_number", F.lit(0).alias("distance"))
-    others = wanted.join(registered, F.col("form") == F.col("registered"), "left_anti")
-    pairs = (others.select("form", F.explode(shortened_forms(F.col("form"))).alias("key"))
-             .join(registered.select("company_number", F.explode(shortened_forms(F.col("registered"))).alias("key")), "key")
-             .select("form", "company_number").distinct())
-    near = (pairs.join(registered, "company_number")
-            .select("form", "company_number", F.levenshtein("form", "registered", FARTHEST).alias("distance")).where("distance >= 0")
-            .groupBy("form").agg(F.min(F.struct("distance", "company_number")).alias("best"))
-            .select("form", "best.company_number", "best.distance"))
-    found = same.unionByName(near).join(companies.select("company_number", "title", "company_status"), "company_number")
+    found = same
+    others = materialize(wanted.join(registered, F.col("form") == F.col("registered"), "left_anti"))
+    for letters in range(1, FARTHEST + 1):
+        near = materialize(_nearest_within(letters, others, registered))
+        found, others = found.unionByName(near), others.join(near, "form", "left_anti")
+    found = found.join(companies.select("company_number", "title", "company_status"), "company_number")
     return (asked.join(found, "form", "left")
             .select("counterparty_id", "counterparty_name", "company_number", "title", "company_status", "distance"))

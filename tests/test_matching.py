@@ -65,3 +65,25 @@ def test_names_within_two_edits_share_a_shortened_form(spark):
     pairs = spark.createDataFrame(rows, "a string, b string")
     shared = F.arrays_overlap(matching.shortened_forms(F.col("a"), 3), matching.shortened_forms(F.col("b"), 3))
     assert pairs.where(~shared).count() == 0
+
+
+def test_names_one_edit_apart_share_a_form_with_one_letter_deleted(spark):
+    rng = random.Random(5)
+    rows = []
+    for _ in range(1500):
+        one = [rng.choice("abc") for _ in range(rng.randint(2, 14))]
+        other, at = list(one), rng.randrange(len(one))
+        other[at: at + rng.randint(0, 1)] = rng.choice(["", "a", "b", "c"])
+        rows.append(("".join(one), "".join(other)))
+    pairs = spark.createDataFrame(rows, "a string, b string")
+    shared = F.arrays_overlap(matching.shortened_forms(F.col("a"), 3, 1), matching.shortened_forms(F.col("b"), 3, 1))
+    assert pairs.where(~shared).count() == 0
+
+
+def test_forms_of_names_are_never_broadcast(spark):
+    forms = spark.createDataFrame([("ahs elm",)], "form string")
+    registered = spark.createDataFrame([("1", "ash elm")], "company_number string, registered string")
+    found = matching._nearest_within(2, forms, registered)
+    assert [tuple(r) for r in found.collect()] == [("ahs elm", "1", 2)]
+    key_join = next(line for line in found._jdf.queryExecution().sparkPlan().toString().splitlines() if "Join [key" in line)
+    assert "SortMergeJoin" in key_join
