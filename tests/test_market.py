@@ -1,10 +1,12 @@
+import json
 from datetime import datetime, timedelta, timezone
 
 import pandas as pd
 from pyspark.sql import functions as F
 
-from tessera.operators.market import clean_ticks, daily_bars, history_bars
-from tessera.operators.tools import validate_calls
+from tessera.operators.envelopes import history_envelope
+from tessera.operators.market import clean_ticks, daily_bars, history_bars, history_requests, stored_history
+from tessera.operators.tools import PERIODS, validate_calls
 
 TICKS = "tick_id bigint, symbol string, ts timestamp, price double, volume bigint, received_at timestamp"
 
@@ -68,3 +70,25 @@ def test_history_bars_period_and_errors(spark):
         want = _brute_bars(sel, "b")
         have = {("AAA", pd.Timestamp(r.bar_start)): (r.open, r.high, r.low, r.close, r.volume) for r in by_call[call]}
         assert have == want, call
+
+
+def test_periods_share_whole_bars_and_equal_calls_share_a_payload(spark):
+    good, _ = clean_ticks(_ticks(spark))
+    # invented log rows for the test: every period twice
+    calls = spark.createDataFrame(
+        [(2 * i + again, "get_stock_history", f'{{"symbol": "AAA", "period": "{period}", "interval": "1m"}}')
+         for i, period in enumerate(PERIODS) for again in (0, 1)], "call_id bigint, tool string, arguments string")
+    calls = validate_calls(calls)
+    bars, periods = stored_history(good, history_requests(calls).select("symbol", "period", "interval").distinct())
+    minutes = good.where("symbol = 'AAA'").selectExpr("date_trunc('minute', ts)").distinct().count()
+    assert periods.count() == len(PERIODS)
+    assert bars.count() <= minutes + len(PERIODS)
+    rows = {}
+    for r in history_bars(calls, good).orderBy("bar_start").collect():
+        rows.setdefault(r.call_id, []).append(r)
+    payloads = {r.call_id: json.loads(r.payload) for r in history_envelope(calls, good).collect()}
+    assert len(payloads) == 2 * len(PERIODS)
+    for call, payload in payloads.items():
+        assert payload["period"] == PERIODS[call // 2]
+        assert [(b["Open"], b["High"], b["Low"], b["Close"], b["Volume"]) for b in payload["data"]] == [
+            (r.open, r.high, r.low, r.close, r.volume) for r in rows[call]]
