@@ -15,6 +15,7 @@ import re
 import unicodedata
 import zlib
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.labelled import sigmoid
 from tessera.llm.memo import Memo
+from tessera.session import materialize, work_dir
 
 #: Letters that a character may stand for.
 LOOKS_LIKE = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a",
@@ -68,6 +70,21 @@ def letter_model(docs: DataFrame) -> np.ndarray:
     return -np.log((counts + 5 * backed) / (counts.sum(axis=2, keepdims=True) + 5))
 
 
+#: What a repeated letter may stand for besides itself.
+_REPEATED = (("", 0, DROPPED_REPEAT),)
+
+
+@cache
+def _choices(char: str) -> tuple[str, tuple[tuple[str, int, float], ...]]:
+    """A character's base letter, if it has one, and what it may stand for: a letter or nothing, its code and its cost."""
+    letter = unicodedata.normalize("NFD", char)[0]
+    if "a" <= letter <= "z":
+        return letter, ((letter, ord(letter) - 96, 0.0),)
+    if char in LOOKS_LIKE:
+        return "", (*((x, ord(x) - 96, LOOK_ALIKE) for x in LOOKS_LIKE[char]), ("", 0, DROPPED_LOOK_ALIKE))
+    return "", (("", 0, DROPPED_OTHER),)
+
+
 def _lattice(text: str, model: np.ndarray | list) -> Iterator[dict]:
     """After each character, the best reading so far for each pair of last letters: its cost, last letters and chain.
 
@@ -76,23 +93,26 @@ def _lattice(text: str, model: np.ndarray | list) -> Iterator[dict]:
     paths: dict = {(0, 0): (0.0, "", None)}
     before = ""
     for at, char in enumerate(text.lower(), 1):
-        letter = unicodedata.normalize("NFD", char)[0]
-        if "a" <= letter <= "z":
-            choices = [(letter, 0.0)] + ([("", DROPPED_REPEAT)] if letter == before else [])
-        elif char in LOOKS_LIKE:
-            choices = [(x, LOOK_ALIKE) for x in LOOKS_LIKE[char]] + [("", DROPPED_LOOK_ALIKE)]
-        else:
-            choices = [("", DROPPED_OTHER)]
+        letter, choices = _choices(char)
+        if letter and letter == before:
+            choices += _REPEATED
         before = letter
-        reached: dict = {}
-        for (a, b), (cost, read, chain) in paths.items():
-            for x, noise in choices:
-                code = ord(x) - 96 if x else 0
-                state = (b, code) if x else (a, b)
-                total = cost + noise + (model[a][b][code] if x else 0.0)
-                if state not in reached or total < reached[state][0]:
-                    reached[state] = (total, read + x, chain)
-        paths = reached
+        if len(paths) == len(choices) == 1 and letter:  # most letters of most words have one reading
+            ((a, b), (cost, read, chain)), = paths.items()
+            code = choices[0][1]
+            paths = {(b, code): (cost + model[a][b][code], read + letter, chain)}
+        else:
+            reached: dict = {}
+            for (a, b), (cost, read, chain) in paths.items():
+                costs = model[a][b]
+                for x, code, noise in choices:
+                    if x:
+                        state, total = (b, code), cost + noise + costs[code]
+                    else:
+                        state, total = (a, b), cost + noise
+                    if state not in reached or total < reached[state][0]:
+                        reached[state] = (total, read + x, chain)
+            paths = reached
         if at % KEPT == 0:
             paths = {state: (cost, "", (read, chain)) for state, (cost, read, chain) in paths.items()}
         yield paths
@@ -100,7 +120,12 @@ def _lattice(text: str, model: np.ndarray | list) -> Iterator[dict]:
 
 def _best(paths: dict, model: np.ndarray | list) -> tuple[float, str]:
     """The likeliest reading when the word ends here, with its cost."""
-    cost, read, chain = min(((cost + model[a][b][0], read, chain) for (a, b), (cost, read, chain) in paths.items()), key=lambda path: path[:2])
+    if len(paths) == 1:
+        ((a, b), (cost, read, chain)), = paths.items()
+        cost += model[a][b][0]
+    else:
+        cost, read, chain = min(((cost + model[a][b][0], read, chain) for (a, b), (cost, read, chain) in paths.items()),
+                                key=lambda path: path[:2])
     parts = [read]
     while chain:
         part, chain = chain
@@ -231,12 +256,16 @@ class ToxicityModel:
 
 
 def train(docs: DataFrame, labelled: DataFrame) -> ToxicityModel:
-    """Fit on ``labelled`` (``text``, ``label``: a bounded sample), with letters counted over all of ``docs``.
+    """Fit on all of ``labelled`` (``text``, ``label``), with letters counted over all of ``docs``.
 
-    A null text counts as empty. Without labels of both kinds every text scores the share of ones
+    The labelled texts are stored together first: they are read twice, and a task that reads many texts
+    meets fewer new words. A null text counts as empty. Without labels of both kinds every text scores the share of ones
     among the labels, or 0 without any.
     """
     letters, words = letter_model(docs), word_costs(labelled)
+    path = work_dir(docs.sparkSession, "labelled-texts")
+    labelled.write.parquet(path)
+    labelled = docs.sparkSession.read.parquet(path)
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         reader, total = Reader(letters, words, tuple), np.zeros((2, BUCKETS + 1), dtype=np.int64)
@@ -267,20 +296,35 @@ def train(docs: DataFrame, labelled: DataFrame) -> ToxicityModel:
                     for text, label in zip(batch["text"], batch["label"])]
             yield pd.DataFrame({"label": batch["label"], "row": rows})
 
-    sample = labelled.mapInPandas(summarised, "label int, row array<double>").toPandas()
-    x, y = np.array(sample["row"].tolist()), sample["label"].to_numpy(dtype=float)
-    return ToxicityModel(letters, words, odds, _logistic(x, y), float(rate))
+    rows = materialize(labelled.mapInPandas(summarised, "label int, row array<double>"))
+    return ToxicityModel(letters, words, odds, _logistic(rows, n_clean + n_toxic), float(rate))
 
 
-def _logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """Newton's method with a small penalty; the last weight is the constant."""
-    x = np.column_stack([x, np.ones(len(x))])
-    weights = np.zeros(x.shape[1])
-    penalty = np.full(len(weights), 1e-2 * len(x) ** 0.5)
+def _logistic(rows: DataFrame, n: float) -> np.ndarray:
+    """Newton's method with a small penalty over the ``n`` stored ``rows``; the last weight is the constant.
+
+    Each step sums slope and curvature per task, so only those few numbers reach the driver.
+    """
+    weights = np.zeros(len(_summary(np.zeros(0))) + 1)
+    penalty = np.full(len(weights), 1e-2 * n ** 0.5)
     penalty[-1] = 1e-6
+
+    def summed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        slope, curve = np.zeros(len(weights)), np.zeros((len(weights), len(weights)))
+        for batch in batches:
+            if len(batch):
+                x = np.column_stack([np.array(batch["row"].tolist()), np.ones(len(batch))])
+                p = sigmoid(x @ weights)
+                slope += x.T @ (p - batch["label"].to_numpy())
+                curve += (x * (p * (1 - p))[:, None]).T @ x
+        yield pd.DataFrame({"slope": [slope], "curve": [curve.ravel()]})
+
     for _ in range(30):
-        p = sigmoid(x @ weights)
-        slope = x.T @ (p - y) + penalty * weights
-        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + np.diag(penalty + 1e-9), slope)
-        weights -= step * min(1, 5 / (np.abs(step).max() + 1e-12))
+        parts = rows.mapInPandas(summed, "slope array<double>, curve array<double>").collect()
+        slope = np.sum([part["slope"] for part in parts], axis=0) + penalty * weights
+        curve = np.sum([part["curve"] for part in parts], axis=0).reshape(len(weights), -1)
+        step = np.linalg.solve(curve + np.diag(penalty + 1e-9), slope)
+        weights = weights - step * min(1, 5 / (np.abs(step).max() + 1e-12))
+        if np.abs(step).max() < 1e-7:
+            break
     return weights

@@ -230,3 +230,9 @@ def test_quality_with_tasks_that_have_no_rows(spark):
     spread = docs.union(docs.where("length(text) < 0"))  # the second half of the tasks stays empty
     scores = [r[0] for r in spread.select(quality.train(spread, spread).score(spread["text"])).collect()]
     assert len(scores) == 2 and all(0 <= s <= 1 for s in scores)
+
+
+def test_every_labelled_text_is_learnt_from(spark):
+    docs = spark.range(20_050).selectExpr("id AS doc_id", "concat('text ', id) AS text", "CAST(id % 2 AS int) AS mark")
+    found = labelled.labelled_texts(docs, docs.select("doc_id", "mark"), "mark")
+    assert found.distinct().count() == 20_050
