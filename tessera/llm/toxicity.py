@@ -256,13 +256,13 @@ class ToxicityModel:
 
 
 def train(docs: DataFrame, labelled: DataFrame) -> ToxicityModel:
-    """Fit on all of ``labelled`` (``text``, ``label``), with letters counted over all of ``docs``.
+    """Fit on all of ``labelled`` (``text``, ``label``), with letters and words counted over all of ``docs``.
 
     The labelled texts are stored together first: they are read twice, and a task that reads many texts
     meets fewer new words. A null text counts as empty. Without labels of both kinds every text scores the share of ones
     among the labels, or 0 without any.
     """
-    letters, words = letter_model(docs), word_costs(labelled)
+    letters, words = letter_model(docs), word_costs(docs)
     path = work_dir(docs.sparkSession, "labelled-texts")
     labelled.write.parquet(path)
     labelled = docs.sparkSession.read.parquet(path)

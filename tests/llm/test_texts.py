@@ -236,3 +236,9 @@ def test_every_labelled_text_is_learnt_from(spark):
     docs = spark.range(20_050).selectExpr("id AS doc_id", "concat('text ', id) AS text", "CAST(id % 2 AS int) AS mark")
     found = labelled.labelled_texts(docs, docs.select("doc_id", "mark"), "mark")
     assert found.distinct().count() == 20_050
+
+
+def test_words_of_unlabelled_texts_tell_where_spaced_out_words_end(spark):
+    docs = spark.createDataFrame([("a fine day", 0), ("an idiot came", 1)], "text string, label int")  # made-up insult
+    more = docs.select("text").union(spark.createDataFrame([("harbour",)] * 3, "text string"))
+    assert "harbour" in toxicity.train(more, docs)._words
