@@ -91,3 +91,21 @@ def test_kmeans_leaves_no_vector_nearer_another_mean(spark):
     means = np.array([x[found == c].mean(axis=0) for c in range(12)])
     distance = ((x[:, None, :] - means) ** 2).sum(axis=2)
     assert (distance[np.arange(len(x)), found] <= distance.min(axis=1) + 1e-9).all()
+
+
+def test_scoring_a_block_never_holds_all_its_scores():
+    import tracemalloc
+
+    import pandas as pd
+
+    from tessera.operators.vectors import _topk_fn
+
+    rows = list(np.random.default_rng(5).random((2000, 8)))
+    queries = pd.DataFrame({"query_id": range(2000), "qvec": rows})
+    candidates = pd.DataFrame({"cand_id": range(2000), "cvec": rows, "_t0": range(2000)})
+    tracemalloc.start()
+    best = _topk_fn(1, "cosine", 6, 1)(queries, candidates)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert list(best.cand_id) == list(range(2000))
+    assert peak < 2000 * 2000 * 8
