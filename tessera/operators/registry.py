@@ -16,7 +16,7 @@ from tessera.session import materialize
 REQUEST_FAILED = "Request failed"
 NOT_FOUND = "HTTP 404"
 #: Companies, and searches for them, that one task compares with each other.
-BLOCK_COMPANIES, BLOCK_SEARCHES = 100_000, 20_000
+BLOCK_COMPANIES, BLOCK_SEARCHES = 100_000, 5_000
 
 
 def normalize_company_number(c: Column) -> Column:
@@ -62,22 +62,23 @@ def _best_titles(companies: pd.DataFrame, searches: pd.DataFrame) -> pd.DataFram
         holders = companies["words"].explode().dropna()
         holders = {word: rows.to_numpy() for word, rows in holders.index.to_series().groupby(holders.to_numpy())}
         for query, last in zip(searches["query"], searches["last"]):
-            shared = np.zeros(len(companies), dtype=np.int64)
+            likeness = np.zeros(len(companies), dtype=np.int32)
             for word in set(query.split(" ")):
                 if word in holders:
-                    shared[holders[word]] += 2
-            hits = np.flatnonzero(shared)
-            if not len(hits):
-                continue
+                    likeness[holders[word]] += 2
             # the same title shares all words, so it comes first if it counts for a little more
-            shared[titles.get(query, [])] += 1
-            matches = len(hits)
-            if matches > last:
-                hits = hits[shared[hits] >= np.partition(shared[hits], -last)[-last]]
-            hits = hits[np.argsort(-shared[hits], kind="stable")][:last]
+            likeness[titles.get(query, [])] += likeness[titles.get(query, [])] > 0
+            levels = np.bincount(likeness)
+            matches = int(levels[1:].sum())
+            if not matches:
+                continue
+            hits = []
+            for level in range(len(levels) - 1, 0, -1):
+                if levels[level] and len(hits) < last:
+                    hits += np.flatnonzero(likeness == level)[:last - len(hits)].tolist()
             out["query"] += [query] * len(hits)
             out["company_number"] += list(numbers[hits])
-            out["likeness"] += shared[hits].tolist()
+            out["likeness"] += likeness[hits].tolist()
             out["matches"] += [matches] + [0] * (len(hits) - 1)
     return pd.DataFrame(out, dtype=object)  # also without rows, a column of lists or strings stays one
 
