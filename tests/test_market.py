@@ -92,3 +92,18 @@ def test_periods_share_whole_bars_and_equal_calls_share_a_payload(spark):
         assert payload["period"] == PERIODS[call // 2]
         assert [(b["Open"], b["High"], b["Low"], b["Close"], b["Volume"]) for b in payload["data"]] == [
             (r.open, r.high, r.low, r.close, r.volume) for r in rows[call]]
+
+
+def test_a_payload_is_not_shuffled_to_its_calls(spark):
+    good, _ = clean_ticks(_ticks(spark))
+    # invented log rows for the test
+    calls = validate_calls(spark.createDataFrame(
+        [(i, "get_stock_history", '{"symbol": "AAA", "period": "max", "interval": "1m"}') for i in range(3)],
+        "call_id bigint, tool string, arguments string"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = history_envelope(calls, good)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert plan.index("AS payload#") < plan.index("Exchange")
