@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +18,8 @@ _LINK = r"\[\[([^\[\]]*)\]\]"
 _TARGET = "^[^|#]*"
 #: Steps between two comparisons of the ranks; each writes them and so cuts their lineage.
 STEPS = 8
+#: Titles are marked in so many bits, in maps of ``MAP_BITS`` each, whatever their number.
+MARK_BITS, MAP_BITS = 1 << 26, 1 << 15
 
 
 def title_key(title: Column) -> Column:
@@ -76,6 +82,51 @@ def link_rank(articles: DataFrame, links: DataFrame, damping: float = 0.85, tole
     return ranked.withColumn("rank", F.col("value") / F.lit(total)).drop("value")
 
 
+def _marks(words: np.ndarray, length: int) -> np.ndarray:
+    """The bit of every run of ``length`` words, from the hashes of the words."""
+    n = max(len(words) - length + 1, 0)
+    h = np.full(n, length, dtype=np.uint64)
+    for i in range(length):
+        h = (h ^ (h >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + words[i: i + n]
+    return ((h ^ (h >> np.uint64(32))) % np.uint64(MARK_BITS)).astype(np.int64)
+
+
+def _maybe_titles(texts: DataFrame, named: DataFrame) -> DataFrame:
+    """``page_id``, ``phrase`` and its ``mentions`` for the phrases of ``texts`` whose bit some title has.
+
+    ``texts`` and ``named`` have ``words``, the titles also their ``length``. All titles are among the phrases, other
+    phrases only by chance, so few of a text's phrases are shuffled.
+    """
+    def marked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"bit": [_marks(pd.util.hash_array(words), len(words))[0] for words in batch["words"]]}, dtype="int64")
+
+    maps = (named.select("words").mapInPandas(marked, "bit bigint").groupBy(F.expr(f"bit div {MAP_BITS}").alias("map"))
+            .agg(F.bitmap_construct_agg(F.col("bit") % MAP_BITS).alias("bits")).collect())  # at most MARK_BITS in all
+    marks = np.zeros((MARK_BITS // MAP_BITS, MAP_BITS // 8), dtype=np.uint8)
+    for row in maps:
+        marks[row["map"]] = np.frombuffer(row["bits"], dtype=np.uint8)
+    marks = marks.ravel()
+    lengths = [r.length for r in named.select("length").distinct().collect()]  # no more than a title has letters
+
+    def found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            sizes = batch["words"].map(len).to_numpy(dtype=np.int64)
+            if not sizes.sum():
+                continue
+            words, page = np.concatenate(batch["words"].to_numpy()), np.repeat(np.arange(len(batch)), sizes)
+            hashes, end = pd.util.hash_array(words), np.cumsum(sizes)[page]
+            for length in lengths:
+                bit = _marks(hashes, length)
+                at = np.flatnonzero(marks[bit >> 3] >> (bit & 7) & 1)
+                at = at[at + length <= end[at]]  # a phrase ends within its text
+                phrases = pd.DataFrame({"page_id": batch["page_id"].to_numpy()[page[at]],
+                                        "phrase": [" ".join(words[i: i + length]) for i in at]})
+                yield phrases.groupby(["page_id", "phrase"]).size().reset_index(name="mentions").astype({"phrase": object})
+
+    return texts.mapInPandas(found, f"page_id {dict(texts.dtypes)['page_id']}, phrase string, mentions bigint")
+
+
 def missing_links(articles: DataFrame, links: DataFrame) -> DataFrame:
     """Articles that name another article's title in their cleaned text without linking to it.
 
@@ -84,20 +135,17 @@ def missing_links(articles: DataFrame, links: DataFrame) -> DataFrame:
     equal titles only the one with the lowest id is suggested. ``mentions`` counts the places where the title starts,
     also inside longer titles.
 
-    Texts are cut into phrases of the lengths that titles have, so an equality join finds all titles at once.
+    Texts are cut into phrases of the lengths that titles have. Those that may be a title go on, and an equality
+    join finds which are.
     """
     named = (articles.groupBy(title_key(F.col("title")).alias("key")).agg(F.min_by(F.struct("page_id", "title"), "page_id").alias("page"))
              .select(F.col("page.page_id").alias("target_page_id"), F.col("page.title").alias("target_title"),
                      tokens(F.col("page.title")).alias("words")).where(F.size("words") > 0))
-    named = materialize(named.select("target_page_id", "target_title", F.size("words").alias("length"), F.array_join("words", " ").alias("phrase")))
-    lengths = [r.length for r in named.select("length").distinct().collect()]  # no more than a title has letters
-    phrases = F.transform(F.sequence(F.lit(1), F.size("words") - F.col("length") + 1),
-                          lambda at: F.array_join(F.slice("words", at, F.col("length")), " "))
-    spoken = (articles.select("page_id", tokens(strip_markup(F.col("text"))).alias("words"))
-              .select("page_id", "words", F.explode(F.array(*map(F.lit, lengths)).cast("array<int>")).alias("length"))
-              .where(F.size("words") >= F.col("length")).select("page_id", F.explode(phrases).alias("phrase")))
+    named = materialize(named.withColumn("length", F.size("words")).withColumn("phrase", F.array_join("words", " ")))
+    texts = articles.where("page_id is not null").select("page_id", tokens(strip_markup(F.col("text"))).alias("words"))
+    spoken = _maybe_titles(texts, named)
     found = (spoken.join(named.select("phrase", "target_page_id"), "phrase").where("page_id != target_page_id")
-             .groupBy("page_id", "target_page_id").agg(F.count("*").alias("mentions"))
+             .groupBy("page_id", "target_page_id").agg(F.sum("mentions").alias("mentions"))
              .join(links.select(F.col("source").alias("page_id"), F.col("target").alias("target_page_id")), ["page_id", "target_page_id"], "left_anti"))
     return (found.join(articles.select("page_id", "title"), "page_id").join(named.select("target_page_id", "target_title"), "target_page_id")
             .select("page_id", "title", "target_page_id", "target_title", "mentions"))

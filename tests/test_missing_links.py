@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.functions.markup import strip_markup
-from tessera.operators.links import missing_links, title_key
+from tessera.operators.links import _maybe_titles, missing_links, title_key
 from tessera.plans import corpus
 
 
@@ -47,3 +47,11 @@ def test_dump_matches_a_plain_search(spark, data_dir, folder):
     found = [tuple(r) for r in corpus.missing_link_suggestions(spark, folder).collect()]
     assert found and len(found) == len(set(found))
     assert set(found) == _missing([tuple(r) for r in rows], {tuple(r) for r in links.collect()})
+
+
+def test_only_phrases_that_may_be_titles_are_joined(spark):
+    texts = spark.createDataFrame([(1, [f"w{i}" for i in range(5000)] + ["old", "oak"]), (2, ["old"]), (3, ["oak", "old", "oak"])],
+                                  "page_id bigint, words array<string>")
+    named = spark.createDataFrame([(["old", "oak"], 2), (["elm"], 1)], "words array<string>, length int")
+    found = [tuple(r) for r in _maybe_titles(texts, named).collect()]
+    assert {(1, "old oak", 1), (3, "old oak", 1)} <= set(found) and len(found) < 10
