@@ -109,3 +109,19 @@ def test_scoring_a_block_never_holds_all_its_scores():
     tracemalloc.stop()
     assert list(best.cand_id) == list(range(2000))
     assert peak < 2000 * 2000 * 8
+
+
+def test_kmeans_leaves_its_last_iterations_to_the_exact_loop(spark, monkeypatch):
+    from pyspark.ml.clustering import KMeans
+
+    asked, fit = [], KMeans._fit
+    monkeypatch.setattr(KMeans, "_fit", lambda self, rows: asked.append(self.getMaxIter()) or fit(self, rows))
+    rng = np.random.default_rng(8)
+    points = rng.normal(size=(400, 3))
+    rows = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id bigint, embedding array<double>")
+    cells, centroids = kmeans_cells(rows, k=5, seed=1)
+    cell = np.array([r.cell for r in cells.orderBy("vec_id").collect()])
+    means = np.array([points[cell == c].mean(axis=0) for c in range(5)])
+    assert np.allclose(means, [r.centroid for r in centroids.orderBy("cell").collect()], atol=1e-12)
+    assert (((points[:, None] - means) ** 2).sum(axis=2).argmin(axis=1) == cell).all()
+    assert asked[0] <= 20
