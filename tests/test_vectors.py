@@ -1,6 +1,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
+from tessera.operators import vectors
 from tessera.operators.vectors import exact_top_k, index_status, kmeans_cells, sync_index, build_index, valid_vectors
 from tessera.plans.retrieval import approximate_vector_search
 
@@ -125,3 +126,11 @@ def test_kmeans_leaves_its_last_iterations_to_the_exact_loop(spark, monkeypatch)
     assert np.allclose(means, [r.centroid for r in centroids.orderBy("cell").collect()], atol=1e-12)
     assert (((points[:, None] - means) ** 2).sum(axis=2).argmin(axis=1) == cell).all()
     assert asked[0] <= 20
+
+
+def test_small_cells_share_a_block_and_large_ones_have_their_own():
+    centroids = np.random.default_rng(9).normal(size=(11, 3))
+    counts, subs = np.array([10] * 10 + [250]), np.array([1] * 10 + [3])
+    blocks = vectors._cell_blocks(centroids, counts, subs, 100)
+    small, large = blocks[:10], set(range(blocks[10], blocks[10] + 3))
+    assert len(set(small)) <= 2 and not large & set(small)
